@@ -27,6 +27,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,7 +173,7 @@ def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
             km.setPredictionCol(f"L{k}")
             labelled = km.transform(labelled)
         points = labelled.select(
-            "CustomerID", F.expr("vector_to_array(features)").alias("x"),
+            "CustomerID", vector_to_array(F.col("features")).alias("x"),
             F.array(*[F.col(f"L{k}").cast("int") for k in ks]).alias("labels"))
         sil = _silhouette(points, list(ks), points, block_size).collect()
         scores = {r["K"]: r["Silhouette"] for r in sil}
