@@ -211,3 +211,26 @@ SELECT CustomerID,
   CASE WHEN si = 0 THEN 0.0 ELSE (AvgItemsPerPurchase - ai) / si END AS AvgItemsPerPurchase
 FROM f, m
 """
+
+# Day and month names decoded after trimming and ignoring case.
+ENCODE_CALENDAR_NAMES_SQL = """
+WITH r AS (
+  SELECT RequestID,
+    CASE lower(trim(DayName)) WHEN 'monday' THEN 0 WHEN 'tuesday' THEN 1 WHEN 'wednesday' THEN 2
+      WHEN 'thursday' THEN 3 WHEN 'friday' THEN 4 WHEN 'saturday' THEN 5 WHEN 'sunday' THEN 6 END AS DayOfWeek,
+    CASE lower(trim(MonthName)) WHEN 'january' THEN 1 WHEN 'february' THEN 2 WHEN 'march' THEN 3
+      WHEN 'april' THEN 4 WHEN 'may' THEN 5 WHEN 'june' THEN 6 WHEN 'july' THEN 7 WHEN 'august' THEN 8
+      WHEN 'september' THEN 9 WHEN 'october' THEN 10 WHEN 'november' THEN 11 WHEN 'december' THEN 12 END AS Month
+  FROM scoring_requests)
+SELECT RequestID, CAST(DayOfWeek AS INTEGER) AS DayOfWeek, CAST(Month AS INTEGER) AS Month,
+       CAST(CASE WHEN DayOfWeek IS NULL THEN NULL WHEN DayOfWeek IN (5, 6) THEN 1 ELSE 0 END AS INTEGER) AS IsWeekend
+FROM r
+"""
+
+# Daily totals over all sales.
+DAILY_SALES_SQL = f"""
+SELECT CAST(InvoiceDate AS DATE) AS InvoiceDay, count(*) AS Lines, count(DISTINCT InvoiceNo) AS Invoices,
+       count(DISTINCT CustomerID) AS Customers, CAST(sum(Quantity) AS BIGINT) AS Items,
+       sum(TotalPrice) AS Revenue
+FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY CAST(InvoiceDate AS DATE)
+"""

@@ -97,3 +97,20 @@ PURCHASE_FEATURES = [
 ]
 
 FLAG = BooleanType()
+
+_SIMPLE_TYPES = {
+    "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
+    "boolean": BooleanType(), "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def simple_schema(text: str) -> StructType:
+    """``"a bigint, b string"`` as a StructType, without a running session."""
+    from pyspark.sql.types import DateType
+
+    types = {**_SIMPLE_TYPES, "date": DateType()}
+    fields = []
+    for part in text.split(","):
+        name, dtype = part.split()
+        fields.append(StructField(name, types[dtype], True))
+    return StructType(fields)

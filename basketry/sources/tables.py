@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None,
                fmt: str = "parquet", **options) -> DataFrame:
     """Scan a table, failing with a clear message if it is absent."""
     reader = spark.read.format(fmt).options(**options)
