@@ -5,9 +5,11 @@
   so the moments are computed with one aggregation and applied as plain
   column arithmetic.  The moments travel with the fitted model as a
   ``SQLTransformer`` stage, so new customers are scaled identically.
-* K-means is MLlib's distributed Lloyd iteration; restarts are separate
-  fits with derived seeds, submitted concurrently over one cached input,
-  and the restart with least within-cluster sum of squares is kept.
+* K-means runs every restart of every k together: each Lloyd round is a
+  single pass over the cached points that advances all unfinished fits,
+  instead of one pass per fit; the restart with least within-cluster sum
+  of squares is kept.  The centroids are stored as a SQL stage, so
+  labelling new customers is a plain projection.
 * The silhouette uses plain (not squared) Euclidean distances, which do not
   decompose into per-cluster sums, so it is computed over blocks of points:
   every (query block, reference block) pair is one task that builds the
@@ -19,15 +21,11 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,50 +81,168 @@ def restart_seeds(restarts: int = DEFAULT_RESTARTS, seed: int = DEFAULT_SEED) ->
     return [seed + r for r in range(restarts)]
 
 
-def _vectors(points: DataFrame, cols) -> DataFrame:
-    return VectorAssembler(inputCols=list(cols), outputCol="features").transform(points)
+def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Uniforms in (0, 1) from a hash of (id, seed, step): partition-independent."""
+    with np.errstate(over="ignore"):
+        z = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        z ^= np.uint64((seed * 1_000_003 + step) & 0xFFFFFFFFFFFFFFFF) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        z ^= z >> np.uint64(31)
+    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53) + 0.5 / float(1 << 53)
 
 
-def fit_kmeans_restarts(vectors: DataFrame, k: int, restarts: int = DEFAULT_RESTARTS,
-                        seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS,
-                        parallelism: int = 4):
-    """Fit ``restarts`` k-means models; returns [(restart, model)].
+def _points_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return pdf["CustomerID"].to_numpy(), np.stack(pdf["x"].to_numpy()).astype(np.float64)
 
-    ``tol=0`` runs each fit until the centres stop moving, that is until the
-    assignments stop changing, or ``max_rounds`` rounds.
-    """
-    def fit(i_seed):
-        i, s = i_seed
-        km = KMeans(k=k, seed=s, maxIter=max_rounds, tol=0.0, featuresCol="features",
-                    predictionCol="Cluster")
-        return i + 1, km.fit(vectors)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(fit, enumerate(restart_seeds(restarts, seed))))
+def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    diff = x[:, None, :] - c[None, :, :]
+    return (diff * diff).sum(axis=2)
 
 
-def restart_table(spark, fits) -> DataFrame:
-    """One row per restart: inertia, rounds run and which one is kept."""
-    rows = [(r, float(m.summary.trainingCost), int(m.summary.numIter)) for r, m in fits]
-    best = min(rows, key=lambda t: (t[1], t[0]))[0]
-    return spark.createDataFrame(
-        [(r, cost, it, r == best) for r, cost, it in rows],
-        "Restart int, Inertia double, Iterations int, Kept boolean")
+SEED_SCHEMA = "fit int, key double, x array<double>"
+STEP_SCHEMA = "fit int, cluster int, n long, s array<double>, sse double"
 
 
-def best_of(fits):
-    """The model of the restart with least inertia (lower restart on ties)."""
-    return min(fits, key=lambda rm: (rm[1].summary.trainingCost, rm[0]))[1]
+class BatchedKMeans:
+    """Many k-means fits (several k, several seeds) advanced together.
 
+    Every round is one pass over the points: each task assigns its points
+    for every unfinished fit, using the current centres shipped with the
+    task (at most a few hundred small vectors), and returns per-cluster
+    sums and counts, which are reduced by ordinary aggregation.  A fit stops
+    when its centres no longer move, that is when no assignment changes, or
+    after ``max_rounds`` rounds.  Seeding is k-means++: each next centre is
+    drawn with probability proportional to the squared distance to the
+    nearest chosen one, by exponential keys on hashed uniforms, so a seed
+    gives the same draw whatever the partitioning.
+    """
 
-def clustering_model(moments, kmeans_model, cols=CLUSTER_FEATURES) -> PipelineModel:
-    """Scaler moments, assembler and centroids as one reusable model."""
-    scaled = [f"{SCALED_PREFIX}{c}" for c in cols]
-    return PipelineModel(stages=[
-        scaler_stage({c: moments[c] for c in cols}),
-        VectorAssembler(inputCols=scaled, outputCol="features"),
-        kmeans_model,
-    ])
+    def __init__(self, points: DataFrame, fits: list[tuple[int, int]], max_rounds: int = MAX_ROUNDS):
+        self.points = points.select("CustomerID", "x")
+        self.fits = fits
+        self.max_rounds = max_rounds
+        self.centers: dict[int, np.ndarray] = {}
+        self.rounds = {i: 0 for i in range(len(fits))}
+        self.inertia: dict[int, float] = {}
+
+    def _seed(self):
+        fits = self.fits
+        kmax = max(k for k, _ in fits)
+        chosen: dict[int, list[np.ndarray]] = {i: [] for i in range(len(fits))}
+        for step in range(kmax):
+            active = [i for i, (k, _) in enumerate(fits) if k > step]
+            current = {i: np.array(chosen[i]) for i in active}
+
+            def pick(batches, active=active, current=current, step=step):
+                best: dict[int, tuple[float, np.ndarray]] = {}
+                for pdf in batches:
+                    if pdf.empty:
+                        continue
+                    ids, x = _points_arrays(pdf)
+                    for i in active:
+                        u = _uniform(ids, fits[i][1], step)
+                        if step == 0:
+                            w = np.ones(len(x))
+                        else:
+                            w = _sq_dist(x, current[i]).min(axis=1)
+                        with np.errstate(divide="ignore"):
+                            key = np.where(w > 0, np.log(u) / np.where(w > 0, w, 1.0), -np.inf)
+                        j = int(np.argmax(key))
+                        if key[j] > -np.inf and (i not in best or key[j] > best[i][0]):
+                            best[i] = (float(key[j]), x[j])
+                yield pd.DataFrame({"fit": list(best), "key": [b[0] for b in best.values()],
+                                    "x": [b[1].tolist() for b in best.values()]})
+
+            rows = (self.points.mapInPandas(pick, SEED_SCHEMA)
+                    .groupBy("fit").agg(F.max_by("x", "key").alias("x")).collect())
+            for r in rows:
+                chosen[r["fit"]].append(np.array(r["x"]))
+        # A fit with fewer distinct points than k keeps the centres it found.
+        self.centers = {i: np.array(c) for i, c in chosen.items()}
+
+    def _step(self, active: list[int]) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
+        centers = {i: self.centers[i] for i in active}
+
+        def assign(batches):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                _, x = _points_arrays(pdf)
+                out_fit, out_c, out_n, out_s, out_e = [], [], [], [], []
+                for i, c in centers.items():
+                    d = _sq_dist(x, c)
+                    lab = d.argmin(axis=1)
+                    best = d[np.arange(len(x)), lab]
+                    k = len(c)
+                    n = np.bincount(lab, minlength=k)
+                    sums = np.zeros((k, x.shape[1]))
+                    np.add.at(sums, lab, x)
+                    sse = np.bincount(lab, weights=best, minlength=k)
+                    for j in range(k):
+                        out_fit.append(i)
+                        out_c.append(j)
+                        out_n.append(int(n[j]))
+                        out_s.append(sums[j].tolist())
+                        out_e.append(float(sse[j]))
+                yield pd.DataFrame({"fit": out_fit, "cluster": out_c, "n": out_n, "s": out_s, "sse": out_e})
+
+        dims = self.points.select(F.size("x")).first()[0]
+        sums = [F.sum(F.col("s")[d]).alias(f"s{d}") for d in range(dims)]
+        rows = (self.points.mapInPandas(assign, STEP_SCHEMA)
+                .groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *sums)
+                .collect())
+        result: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
+        for i in active:
+            k, d = self.centers[i].shape
+            result[i] = (np.zeros((k, d)), np.zeros(k), 0.0)
+        for r in rows:
+            sums_i, counts_i, sse_i = result[r["fit"]]
+            sums_i[r["cluster"]] = [r[f"s{d}"] for d in range(dims)]
+            counts_i[r["cluster"]] = r["n"]
+            result[r["fit"]] = (sums_i, counts_i, sse_i + r["sse"])
+        return result
+
+    def fit(self) -> "BatchedKMeans":
+        self._seed()
+        active = list(range(len(self.fits)))
+        while active:
+            stats = self._step(active)
+            still = []
+            for i in active:
+                sums, counts, sse = stats[i]
+                if self.rounds[i] >= self.max_rounds:
+                    self.inertia[i] = sse
+                    continue
+                old = self.centers[i]
+                new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], old)
+                self.rounds[i] += 1
+                if np.array_equal(new, old):
+                    self.inertia[i] = sse
+                else:
+                    self.centers[i] = new
+                    still.append(i)
+            active = still
+        return self
+
+
+def centroid_stage(centers: np.ndarray, cols, prefix: str = SCALED_PREFIX,
+                   out: str = "Cluster") -> SQLTransformer:
+    """A pipeline stage labelling rows with the nearest centre (lowest on ties)."""
+    dists = []
+    for c in centers:
+        terms = " + ".join(f"POW(`{prefix}{col}` - {_lit(v)}, 2)" for col, v in zip(cols, c))
+        dists.append(f"({terms})")
+    arr = f"array({', '.join(dists)})"
+    return SQLTransformer(statement=(
+        f"SELECT *, CAST(array_position({arr}, array_min({arr})) - 1 AS INT) AS `{out}` FROM __THIS__"))
+
+
+def clustering_model(moments, centers: np.ndarray, cols=CLUSTER_FEATURES) -> PipelineModel:
+    """Scaler moments and centroids as one reusable model of two SQL stages."""
+    return PipelineModel(stages=[scaler_stage({c: moments[c] for c in cols}),
+                                 centroid_stage(centers, list(cols))])
 
 
 def assign_clusters(features: DataFrame, model: PipelineModel) -> DataFrame:
@@ -135,55 +251,63 @@ def assign_clusters(features: DataFrame, model: PipelineModel) -> DataFrame:
     return out.select(*features.columns, F.col("Cluster").cast("int").alias("Cluster"))
 
 
+def _scaled_points(features: DataFrame, moments, cols) -> DataFrame:
+    scaled = scaler_stage(moments).transform(features.select("CustomerID", *cols))
+    points = scaled.select("CustomerID", F.array(*[F.col(f"{SCALED_PREFIX}{c}") for c in cols]).alias("x"))
+    return _reliable(points)
+
+
+def kmeans_restarts(features: DataFrame, k: int = 8, restarts: int = DEFAULT_RESTARTS,
+                    seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Restart, Inertia, Iterations and Kept for seeded restarts at one k."""
+    cols = list(CLUSTER_FEATURES)
+    points = _scaled_points(features, feature_moments(features, cols), cols)
+    try:
+        km = BatchedKMeans(points, [(k, s) for s in restart_seeds(restarts, seed)], max_rounds).fit()
+    finally:
+        points.unpersist()
+    rows = [(i + 1, float(km.inertia[i]), int(km.rounds[i])) for i in range(restarts)]
+    best = min(rows, key=lambda t: (t[1], t[0]))[0]
+    return features.sparkSession.createDataFrame(
+        [(r, cost, it, r == best) for r, cost, it in rows],
+        "Restart int, Inertia double, Iterations int, Kept boolean")
+
+
 def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
-          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS, parallelism: int = 8,
-          block_size: int = 2048):
-    """Fit every k concurrently, score each by silhouette, pick the best k.
+          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS, block_size: int = 2048):
+    """Fit every k with restarts in one batched run, score each by silhouette.
 
     Returns ``(table, chosen_k, models)`` where ``table`` has one row per k
     (K, Inertia, Silhouette, Chosen) and ``models`` maps k to its pipeline.
+    The chosen k has the highest silhouette, the smaller k on ties.
     """
     spark = features.sparkSession
     cols = list(CLUSTER_FEATURES)
     moments = feature_moments(features, cols)
-    scaler = scaler_stage(moments)
-    scaled = [f"{SCALED_PREFIX}{c}" for c in cols]
-    vectors = VectorAssembler(inputCols=scaled, outputCol="features").transform(
-        scaler.transform(features.select("CustomerID", *cols))).select("CustomerID", "features")
-    vectors = _reliable(vectors)
+    points = _scaled_points(features, moments, cols)
     try:
-        jobs = [(k, s) for k in ks for s in restart_seeds(restarts, seed)]
-
-        def fit(job):
-            k, s = job
-            km = KMeans(k=k, seed=s, maxIter=max_rounds, tol=0.0, predictionCol="Cluster")
-            return k, s, km.fit(vectors)
-
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            fitted = list(pool.map(fit, jobs))
-        best = {}
-        for k, s, m in fitted:
-            key = (m.summary.trainingCost, s)
-            if k not in best or key < best[k][0]:
-                best[k] = (key, m)
-        models = {k: clustering_model(moments, best[k][1], cols) for k in ks}
-        labelled = vectors
+        fits = [(k, s) for k in ks for s in restart_seeds(restarts, seed)]
+        km = BatchedKMeans(points, fits, max_rounds).fit()
+        best: dict[int, int] = {}
+        for i, (k, s) in enumerate(fits):
+            if k not in best or (km.inertia[i], s) < (km.inertia[best[k]], fits[best[k]][1]):
+                best[k] = i
+        models = {k: clustering_model(moments, km.centers[best[k]], cols) for k in ks}
+        labelled = scaler_stage(moments).transform(features.select("CustomerID", *cols))
         for k in ks:
-            km = best[k][1].copy()
-            km.setPredictionCol(f"L{k}")
-            labelled = km.transform(labelled)
-        points = labelled.select(
-            "CustomerID", vector_to_array(F.col("features")).alias("x"),
-            F.array(*[F.col(f"L{k}").cast("int") for k in ks]).alias("labels"))
-        sil = _silhouette(points, list(ks), points, block_size).collect()
+            labelled = centroid_stage(km.centers[best[k]], cols, out=f"L{k}").transform(labelled)
+        labelled_points = labelled.select(
+            "CustomerID", F.array(*[F.col(f"{SCALED_PREFIX}{c}") for c in cols]).alias("x"),
+            F.array(*[F.col(f"L{k}") for k in ks]).alias("labels"))
+        sil = _silhouette(labelled_points, list(ks), labelled_points, block_size).collect()
         scores = {r["K"]: r["Silhouette"] for r in sil}
         chosen = max(ks, key=lambda k: (scores.get(k, -2.0), -k))
         table = spark.createDataFrame(
-            [(k, float(best[k][1].summary.trainingCost), scores.get(k), k == chosen) for k in ks],
+            [(k, float(km.inertia[best[k]]), scores.get(k), k == chosen) for k in ks],
             "K int, Inertia double, Silhouette double, Chosen boolean")
         return table, chosen, models
     finally:
-        vectors.unpersist()
+        points.unpersist()
 
 
 def _reliable(df: DataFrame) -> DataFrame:

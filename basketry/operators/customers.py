@@ -8,6 +8,7 @@ than landing in one.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ def snapshot_date(sales: DataFrame) -> DataFrame:
 
 def _finish_features(per_customer: DataFrame) -> DataFrame:
     # The snapshot is the latest of the customers' last purchases, taken as
-    # a scalar subquery over the (small) per-customer result, so the sales
-    # are not scanned a second time and no join is needed.
+    # a scalar subquery over the cached per-customer result, so the sales
+    # are scanned and shuffled once and no join is needed.
+    per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
     snapshot = per_customer.select(F.max("LastPurchase")).scalar()
     return per_customer.select(
         "CustomerID",

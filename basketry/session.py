@@ -23,9 +23,10 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
-                  app_name: str = "basketry") -> SparkSession:
+                  app_name: str = "basketry", driver_memory: str = "16g") -> SparkSession:
     """A local session with the library's settings (tests, notebooks)."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+               .config("spark.driver.memory", driver_memory))
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

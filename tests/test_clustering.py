@@ -66,23 +66,32 @@ def test_sweep_recovers_planted_blobs(spark):
     centres = np.array([[0, 0, 0], [20, 0, 0], [0, 20, 0]])
     x = np.vstack([c + rng.normal(scale=0.5, size=(40, 3)) for c in centres])
     features = _points(spark, x).drop("L")
-    table, chosen, models = clustering.sweep(features, ks=(2, 3, 4), restarts=3, parallelism=4)
+    table, chosen, models = clustering.sweep(features, ks=(2, 3, 4), restarts=3)
     assert chosen == 3
     rows = table.collect()
     assert sum(r["Chosen"] for r in rows) == 1
     assert all(-1 <= r["Silhouette"] <= 1 for r in rows)
     labelled = clustering.assign_clusters(features, models[3]).toPandas().sort_values("CustomerID")
     truth = np.repeat([0, 1, 2], 40)
-    pairs = set(zip(truth, labelled["Cluster"]))
-    assert len(pairs) == 3
+    assert len(set(zip(truth, labelled["Cluster"]))) == 3
 
 
-def test_restarts_keep_least_inertia(spark):
+def test_restarts_converge_to_nearest_means(spark):
     rng = np.random.default_rng(2)
-    x = rng.normal(size=(200, 2))
-    vectors = clustering._vectors(_points(spark, x), CLUSTER_FEATURES).select("features").persist()
-    fits = clustering.fit_kmeans_restarts(vectors, 4, restarts=4)
-    table = clustering.restart_table(spark, fits).toPandas()
+    x = rng.normal(size=(300, 2))
+    features = _points(spark, x).drop("L")
+    table = clustering.kmeans_restarts(features, k=4, restarts=4).toPandas()
     kept = table[table.Kept]
     assert len(kept) == 1 and kept.Inertia.iloc[0] == table.Inertia.min()
     assert (table.Iterations <= clustering.MAX_ROUNDS).all()
+    # The law of a converged fit: every point is nearest its own cluster's mean.
+    moments = clustering.feature_moments(features)
+    points = clustering._scaled_points(features, moments, list(CLUSTER_FEATURES))
+    km = clustering.BatchedKMeans(points, [(4, 42)]).fit()
+    z = np.stack(points.orderBy("CustomerID").toPandas()["x"].to_numpy())
+    labels = ((z[:, None, :] - km.centers[0][None]) ** 2).sum(-1).argmin(1)
+    means = np.array([z[labels == j].mean(0) for j in range(4)])
+    nearest = ((z[:, None, :] - means[None]) ** 2).sum(-1).argmin(1)
+    assert (nearest == labels).all() and len(set(labels)) == 4
+    inertia = sum(((z[labels == j] - means[j]) ** 2).sum() for j in range(4))
+    assert km.inertia[0] == pytest.approx(inertia, rel=1e-9)
