@@ -2,13 +2,15 @@
 
 Invoice lines are first collapsed into purchase events, one per customer
 and exact invoice instant, with partial (map-side) aggregation; all later
-windows therefore run over events rather than lines.  Every window shares
-one specification, ``partitionBy(CustomerID).orderBy(InvoiceDate)``, so the
-lag, lead and per-customer count share a single exchange and sort.
+windows therefore run over events rather than lines.  The previous/next
+event lookups run per customer and month, with a small per-month summary
+supplying the neighbours across month edges, so no customer's whole
+history has to fit in one task.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,17 +29,74 @@ def customer_order() -> Window:
     return Window.partitionBy("CustomerID").orderBy("InvoiceDate")
 
 
+def time_bucket(ts: str = "InvoiceDate") -> F.Column:
+    """The month of an event: the unit that splits one customer's history."""
+    return F.date_trunc("month", F.col(ts))
+
+
+def neighbours(df: DataFrame, prev: list[str], nxt: list[str], key: str = "CustomerID",
+               order: str = "InvoiceDate", bucket: F.Column | None = None) -> DataFrame:
+    """Adds, per row, the previous row's ``prev`` columns and the next row's
+    ``nxt`` columns within its key in ``order``, plus the key's row count.
+
+    A key's rows are split by ``bucket`` (a month by default), so even an
+    account holding a large share of all rows is spread over many window
+    tasks.  The rows at the edge of a bucket take their neighbour from a
+    small per-(key, bucket) summary: the last row of the previous bucket
+    and the first row of the next one.  Columns: the input's, then
+    ``Prev<col>`` for each ``prev``, ``Next<col>`` for each ``nxt`` and
+    ``KeyCount``.
+    """
+    bucket = time_bucket(order) if bucket is None else bucket
+    d = df.withColumn("__b", bucket)
+    w = Window.partitionBy(key, "__b").orderBy(order)
+    # One shuffle by (key, bucket); the windowed rows are cached because both
+    # the bucket summary and the final rows are read from them.
+    inner = d.select(
+        "*",
+        F.row_number().over(w).alias("__pos"),
+        F.count(F.lit(1)).over(Window.partitionBy(key, "__b")).alias("__n"),
+        *[F.lag(c).over(w).alias(f"__p_{c}") for c in prev],
+        *[F.lead(c).over(w).alias(f"__q_{c}") for c in nxt],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    lasts = inner.where(F.col("__pos") == F.col("__n")).select(
+        key, "__b", F.struct(*[F.col(c) for c in prev]).alias("__last"), F.col("__n").alias("__cnt"))
+    firsts = inner.where(F.col("__pos") == 1).select(
+        key, "__b", F.struct(*[F.col(c) for c in nxt]).alias("__first"))
+    summary = lasts.join(firsts, [key, "__b"])
+    wb = Window.partitionBy(key).orderBy("__b")
+    summary = summary.select(
+        key, "__b",
+        F.lag("__last").over(wb).alias("__prev_last"),
+        F.lead("__first").over(wb).alias("__next_first"),
+        F.sum("__cnt").over(Window.partitionBy(key)).alias("KeyCount"),
+    )
+    joined = inner.join(summary, [key, "__b"])
+    first, last = F.col("__pos") == 1, F.col("__pos") == F.col("__n")
+    return joined.select(
+        *df.columns,
+        *[F.when(first, F.col("__prev_last")[c]).otherwise(F.col(f"__p_{c}")).alias(f"Prev{c}")
+          for c in prev],
+        *[F.when(last, F.col("__next_first")[c]).otherwise(F.col(f"__q_{c}")).alias(f"Next{c}")
+          for c in nxt],
+        "KeyCount",
+    )
+
+
 def purchase_events(sales: DataFrame) -> DataFrame:
     """One row per customer and invoice instant; same-instant invoices merge.
 
     InvoiceNo is the smallest number by string order (deterministic, unlike
     "first"); StockCode becomes the count of distinct stock codes.
     """
+    # The sets are per event (one customer's lines at one instant), so they
+    # stay small; unlike min() over strings and two distinct counts they
+    # keep the aggregation hash-based with map-side partial merging.
     return sales.groupBy("CustomerID", "InvoiceDate").agg(
-        F.min("InvoiceNo").alias("InvoiceNo"),
+        F.array_min(F.collect_set("InvoiceNo")).alias("InvoiceNo"),
         F.sum("Quantity").alias("Quantity"),
         F.sum("TotalPrice").alias("TotalPrice"),
-        F.count_distinct("StockCode").alias("StockCode"),
+        F.size(F.collect_set("StockCode")).cast("long").alias("StockCode"),
     )
 
 
@@ -48,25 +107,20 @@ def purchase_table(events: DataFrame, horizon: int = REPURCHASE_HORIZON_DAYS) ->
     PurchaseCount counts all of the customer's events, the first included.
     The last event gets 999 days until the next purchase and label 0.
     """
-    w = customer_order()
-    everything = Window.partitionBy("CustomerID")
-    seq = events.select(
-        *EVENT_COLUMNS,
-        F.lag("InvoiceDate").over(w).alias("PrevPurchaseDate"),
-        F.lag("Quantity").over(w).alias("PrevQuantity"),
-        F.lag("TotalPrice").over(w).alias("PrevTotalPrice"),
-        F.lag("StockCode").over(w).alias("PrevUniqueProducts"),
-        F.count(F.lit(1)).over(everything).alias("PurchaseCount"),
-        F.lead("InvoiceDate").over(w).alias("NextPurchaseDate"),
-    ).where(F.col("PrevPurchaseDate").isNotNull())
-    until = F.coalesce(elapsed_days("InvoiceDate", "NextPurchaseDate"), F.lit(NO_NEXT_PURCHASE))
+    seq = neighbours(events.select(*EVENT_COLUMNS),
+                     prev=["InvoiceDate", "Quantity", "TotalPrice", "StockCode"], nxt=["InvoiceDate"])
+    seq = seq.where(F.col("PrevInvoiceDate").isNotNull())
+    until = F.coalesce(elapsed_days("InvoiceDate", "NextInvoiceDate"), F.lit(NO_NEXT_PURCHASE))
     dow = day_of_week("InvoiceDate")
     return seq.select(
         *EVENT_COLUMNS,
-        "PrevPurchaseDate",
-        elapsed_days("PrevPurchaseDate", "InvoiceDate").alias("DaysSincePrevPurchase"),
-        "PrevQuantity", "PrevTotalPrice", "PrevUniqueProducts", "PurchaseCount",
-        "NextPurchaseDate",
+        F.col("PrevInvoiceDate").alias("PrevPurchaseDate"),
+        elapsed_days("PrevInvoiceDate", "InvoiceDate").alias("DaysSincePrevPurchase"),
+        F.col("PrevQuantity"),
+        F.col("PrevTotalPrice"),
+        F.col("PrevStockCode").alias("PrevUniqueProducts"),
+        F.col("KeyCount").alias("PurchaseCount"),
+        F.col("NextInvoiceDate").alias("NextPurchaseDate"),
         until.alias("DaysUntilNextPurchase"),
         (until <= horizon).cast("int").alias("WillPurchaseNextMonth"),
         dow.alias("DayOfWeek"),
@@ -83,7 +137,8 @@ def value_table(table: DataFrame) -> DataFrame:
     runs over the kept rows, and each customer's last kept row is dropped.
     """
     kept = table.where(F.col("DaysUntilNextPurchase") < NO_NEXT_PURCHASE)
-    return (kept.withColumn("NextPurchaseValue", F.lead("TotalPrice").over(customer_order()))
+    ahead = neighbours(kept, prev=[], nxt=["TotalPrice"])
+    return (ahead.withColumnRenamed("NextTotalPrice", "NextPurchaseValue").drop("KeyCount")
             .where(F.col("NextPurchaseValue").isNotNull()))
 
 

@@ -30,9 +30,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "GreaterThan(Quantity,0)" in pushed and "IsNotNull(CustomerID)" in pushed
 
 
-def test_sequence_windows_share_one_exchange(spark, small_dir):
+def test_sequence_windows_split_customers_by_month(spark, small_dir):
     plan = _plan(batch.purchase_table(spark, small_dir))
-    window_exchanges = [line for line in plan.split("\n")
-                        if line.startswith("Arguments: hashpartitioning(CustomerID") and ", 8)" in line
-                        and "InvoiceDate" not in line]
-    assert len(window_exchanges) <= 1
+    exchanges = [line for line in plan.split("\n") if line.startswith("Arguments: hashpartitioning(")]
+    # Event rows are shuffled by customer and month, so a large account is
+    # split; only the per-month summary rows are grouped by customer alone.
+    assert any("CustomerID" in line and "__b" in line for line in exchanges)
+    windows = [line for line in plan.split("\n") if "lag(InvoiceDate" in line]
+    assert windows and all("__b" in line for line in windows)
