@@ -9,7 +9,7 @@ scoring service would.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import decode_day_name, decode_month_name, weekend_flag
@@ -157,9 +157,12 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_expected_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected 30-day value of each customer's latest purchase, per segment."""
     m = trained(spark, data_dir)
-    latest = (m["table"].withColumn(
-        "__r", F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("InvoiceDate"))))
-        .where(F.col("__r") == 1).drop("__r"))
+    # Each customer's latest event by an aggregate (partial per task), not a
+    # window, so a very large account is not sorted in one task.
+    table = m["table"]
+    latest = table.groupBy("CustomerID").agg(
+        F.max_by(F.struct(*[c for c in table.columns if c != "CustomerID"]), "InvoiceDate").alias("e")
+    ).select("CustomerID", "e.*")
     scored = prediction.score_value(prediction.score_probability(latest, m["forest"]), m["boost"])
     segments = rfm.rfm_segments(batch.customer_features(spark, data_dir).persist())
     joined = scored.select("CustomerID", "Probability", "PredictedValue").join(
