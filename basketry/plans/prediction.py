@@ -26,23 +26,35 @@ CLUSTERING_MODEL = "clustering"
 _MODELS: dict[tuple, dict] = {}
 
 
+
 def _tables(spark: SparkSession, data_dir: str):
     table = batch.purchase_table(spark, data_dir)
     table = table.checkpoint() if spark.sparkContext.getCheckpointDir() else table.persist()
     return table, sequences.value_table(table)
 
 
+class _Trained(dict):
+    """Tables and splits of one data folder; each model is fitted on first use."""
+
+    def __missing__(self, name):
+        if name == "forest":
+            train, _ = prediction.split(self["table"])
+            self[name] = prediction.fit_repurchase_model(train)
+        elif name == "boost":
+            v_train, _ = prediction.split(self["values"])
+            self[name] = prediction.fit_value_model(v_train)
+        else:
+            raise KeyError(name)
+        return self[name]
+
+
 def trained(spark: SparkSession, data_dir: str) -> dict:
-    """Tables, splits and both fitted models, computed once per folder."""
+    """Tables, hold-out sides and the two models, computed once per folder."""
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _MODELS:
         table, values = _tables(spark, data_dir)
-        train, test = prediction.split(table)
-        v_train, v_test = prediction.split(values)
-        forest = prediction.fit_repurchase_model(train)
-        boost = prediction.fit_value_model(v_train)
-        _MODELS[key] = dict(table=table, values=values, test=test, v_test=v_test,
-                            forest=forest, boost=boost)
+        _MODELS[key] = _Trained(table=table, values=values, test=prediction.split(table)[1],
+                                v_test=prediction.split(values)[1])
     return _MODELS[key]
 
 
