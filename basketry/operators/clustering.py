@@ -274,12 +274,17 @@ def kmeans_restarts(features: DataFrame, k: int = 8, restarts: int = DEFAULT_RES
 
 
 def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
-          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS, block_size: int = 2048):
+          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS, block_size: int = 2048,
+          exact_limit: int | None = 200_000, sample_size: int = 5000):
     """Fit every k with restarts in one batched run, score each by silhouette.
 
     Returns ``(table, chosen_k, models)`` where ``table`` has one row per k
     (K, Inertia, Silhouette, Chosen) and ``models`` maps k to its pipeline.
-    The chosen k has the highest silhouette, the smaller k on ties.
+    The chosen k has the highest silhouette, the smaller k on ties.  The
+    silhouette is exact over all pairs up to ``exact_limit`` customers (its
+    cost grows with the square of the count); above it, a seeded sample of
+    at least ``sample_size`` customers is scored against all customers.
+    ``exact_limit=None`` always takes all pairs.
     """
     spark = features.sparkSession
     cols = list(CLUSTER_FEATURES)
@@ -299,7 +304,12 @@ def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
         labelled_points = labelled.select(
             "CustomerID", F.array(*[F.col(f"{SCALED_PREFIX}{c}") for c in cols]).alias("x"),
             F.array(*[F.col(f"L{k}") for k in ks]).alias("labels"))
-        sil = _silhouette(labelled_points, list(ks), labelled_points, block_size).collect()
+        n = points.count()
+        if exact_limit is not None and n > exact_limit:
+            queries = sample_points(labelled_points, sample_size, seed)
+        else:
+            queries = labelled_points
+        sil = _silhouette(queries, list(ks), labelled_points, block_size).collect()
         scores = {r["K"]: r["Silhouette"] for r in sil}
         chosen = max(ks, key=lambda k: (scores.get(k, -2.0), -k))
         table = spark.createDataFrame(
