@@ -188,7 +188,7 @@ class BatchedKMeans:
                         out_e.append(float(sse[j]))
                 yield pd.DataFrame({"fit": out_fit, "cluster": out_c, "n": out_n, "s": out_s, "sse": out_e})
 
-        dims = self.points.select(F.size("x")).first()[0]
+        dims = next(iter(self.centers.values())).shape[1]
         sums = [F.sum(F.col("s")[d]).alias(f"s{d}") for d in range(dims)]
         rows = (self.points.mapInPandas(assign, STEP_SCHEMA)
                 .groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *sums)

@@ -96,7 +96,6 @@ PURCHASE_FEATURES = [
     "PrevUniqueProducts", "PurchaseCount", "DayOfWeek", "Month", "IsWeekend",
 ]
 
-FLAG = BooleanType()
 
 _SIMPLE_TYPES = {
     "string": StringType(), "bigint": LongType(), "int": IntegerType(), "double": DoubleType(),
