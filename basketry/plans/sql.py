@@ -234,3 +234,53 @@ SELECT CAST(InvoiceDate AS DATE) AS InvoiceDay, count(*) AS Lines, count(DISTINC
        sum(TotalPrice) AS Revenue
 FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY CAST(InvoiceDate AS DATE)
 """
+
+# Export lines parsed by the same rules: fields cut by a regular expression
+# (quoted fields may hold commas and doubled quotes), null tokens, strict
+# number and date formats; only valid lines are returned.
+INGEST_EXPORT_FILES_SQL = r"""
+WITH t AS (
+  SELECT FileName, LineNo,
+         regexp_replace(regexp_replace(Line, '^' || chr(65279), ''), '\r$', '') AS txt
+  FROM export_lines),
+d AS (
+  SELECT FileName, LineNo, txt,
+         regexp_full_match(txt, '(?:"(?:[^"]|"")*"|[^",]*)(?:,(?:"(?:[^"]|"")*"|[^",]*))*') AS quoted,
+         regexp_extract_all(txt, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1) AS raw
+  FROM t WHERE trim(txt) <> ''
+    AND txt <> 'InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country'),
+f AS (
+  SELECT FileName, LineNo, quoted, len(raw) AS n,
+         list_transform(raw, lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS v
+  FROM d),
+g AS (
+  SELECT FileName, LineNo, quoted, n,
+         list_transform(v, lambda x: CASE WHEN x IN ('', 'NA', 'null') THEN NULL ELSE x END) AS v
+  FROM f),
+c AS (
+  SELECT FileName, LineNo, quoted, n, v[1] AS InvoiceNo, v[2] AS StockCode, v[3] AS Description,
+         v[4] AS q, v[5] AS dt, v[6] AS p, v[7] AS cid, v[8] AS Country,
+         CASE WHEN regexp_full_match(v[4], '[+-]?[0-9]+') THEN TRY_CAST(v[4] AS BIGINT) END AS Quantity,
+         CASE WHEN regexp_full_match(v[5], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(v[5], '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(v[5], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                THEN try_strptime(v[5], '%m/%d/%Y %H:%M') END AS InvoiceDate,
+         CASE WHEN v[6] = 'NaN' THEN 'NaN'::DOUBLE
+              WHEN regexp_full_match(v[6], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(v[6] AS DOUBLE)
+              END AS UnitPrice,
+         CASE WHEN regexp_full_match(v[7], '[+-]?[0-9]+([.]0)?')
+                THEN TRY_CAST(regexp_extract(v[7], '^([+-]?[0-9]+)', 1) AS BIGINT) END AS CustomerID
+  FROM g)
+SELECT FileName, LineNo, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+FROM c
+WHERE quoted AND n = 8
+  AND (q IS NULL OR Quantity IS NOT NULL) AND (dt IS NULL OR InvoiceDate IS NOT NULL)
+  AND (p IS NULL OR UnitPrice IS NOT NULL) AND (cid IS NULL OR CustomerID IS NOT NULL)
+"""
+
+# Customer features over raw invoice lines plus the valid export lines.
+ALL_CHANNEL_CUSTOMER_FEATURES_SQL = CUSTOMER_FEATURES_SQL.replace(
+    "FROM invoice_lines",
+    f"FROM (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country "
+    f"FROM invoice_lines UNION ALL SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, "
+    f"UnitPrice, CustomerID, Country FROM ({INGEST_EXPORT_FILES_SQL}))")
