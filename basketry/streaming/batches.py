@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Store one batch's rows, replacing an earlier attempt of that batch."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={int(batch_id)}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch_id={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType,
