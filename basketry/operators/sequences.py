@@ -24,11 +24,6 @@ REPURCHASE_HORIZON_DAYS = 30
 EVENT_COLUMNS = ["CustomerID", "InvoiceDate", "InvoiceNo", "Quantity", "TotalPrice", "StockCode"]
 
 
-def customer_order() -> Window:
-    """A customer's events in time order (unique per event)."""
-    return Window.partitionBy("CustomerID").orderBy("InvoiceDate")
-
-
 def time_bucket(ts: str = "InvoiceDate") -> F.Column:
     """The month of an event: the unit that splits one customer's history."""
     return F.date_trunc("month", F.col(ts))
