@@ -95,3 +95,16 @@ def test_restarts_converge_to_nearest_means(spark):
     assert (nearest == labels).all() and len(set(labels)) == 4
     inertia = sum(((z[labels == j] - means[j]) ** 2).sum() for j in range(4))
     assert km.inertia[0] == pytest.approx(inertia, rel=1e-9)
+
+
+def test_estimate_close_to_exact_above_sample_size(spark):
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(loc=c, size=(2000, 3)) for c in (0.0, 3.0, 6.0)])
+    df = _points(spark, x, labels=np.repeat([0, 1, 2], 2000))
+    labels = {3: F.col("L"), 2: F.pmod(F.col("CustomerID"), F.lit(2))}
+    exact = {r["K"]: r["Silhouette"] for r in clustering.silhouette_by_k(df, labels).collect()}
+    est = {r["K"]: (r["Silhouette"], r["Scored"])
+           for r in clustering.silhouette_estimate(df, labels, sample_size=5000, seed=42).collect()}
+    for k in exact:
+        assert 5000 <= est[k][1] < 6000
+        assert abs(est[k][0] - exact[k]) < 0.03
