@@ -138,12 +138,19 @@ def value_table(table: DataFrame) -> DataFrame:
 
 
 def repurchase_rate_by_segment(table: DataFrame, rfm: DataFrame) -> DataFrame:
-    """Share of events followed by a purchase within the horizon, per segment."""
-    joined = table.select("CustomerID", "WillPurchaseNextMonth").join(
-        rfm.select("CustomerID", "RFM_Segment"), "CustomerID")
-    return joined.groupBy(F.col("RFM_Segment").alias("Segment")).agg(
+    """Share of events followed by a purchase within the horizon, per segment.
+
+    Events are first reduced to one row per customer (partial aggregation,
+    so a very large account is summed in many tasks), and only then joined
+    one-to-one with the customers' segments.
+    """
+    per_customer = table.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("Events"),
-        F.sum("WillPurchaseNextMonth").cast("long").alias("Repurchases"),
-        (F.sum("WillPurchaseNextMonth") / F.count(F.lit(1))).alias("Rate"),
-        F.count_distinct("CustomerID").alias("Customers"),
+        F.sum("WillPurchaseNextMonth").cast("long").alias("Repurchases"))
+    joined = per_customer.join(rfm.select("CustomerID", "RFM_Segment"), "CustomerID")
+    return joined.groupBy(F.col("RFM_Segment").alias("Segment")).agg(
+        F.sum("Events").alias("Events"),
+        F.sum("Repurchases").alias("Repurchases"),
+        (F.sum("Repurchases") / F.sum("Events")).alias("Rate"),
+        F.count(F.lit(1)).alias("Customers"),
     )
