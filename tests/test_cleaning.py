@@ -9,6 +9,7 @@ from basketry.operators import cleaning
 from basketry.plans import batch, sql
 from tests.conftest import frames_match
 
+# A made-up invoice line; each test row changes one field of it.
 BASE = ("1001", "A1", "MUG", 2, dt.datetime(2011, 1, 3, 9, 0), 2.5, 1, "France", dt.datetime(2011, 1, 3, 9, 5))
 
 

@@ -11,6 +11,7 @@ STATS_SCHEMA = ("Cluster int, Recency double, Frequency double, Monetary double,
 
 @pytest.fixture(scope="module")
 def golden_stats(spark):
+    # Two clusters: a large everyday one and two very large accounts.
     rows = [
         (0, 91.50369003690037, 4.2732933579335795, 1998.5589953874537, 382.1318066389227,
          0.0, 0.0, 0.0, 4336, 99.95389580451821),

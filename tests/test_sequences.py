@@ -16,6 +16,7 @@ def one_customer(spark):
         t = dt.datetime.fromisoformat(ts)
         return (inv, code, "ITEM", 1, t, float(price), 7, "X", t)
 
+    # Made-up purchases of one customer around day and month edges.
     rows = [
         line("1", "2011-01-01 23:00", 10),
         # the second event is two invoices at the same instant
