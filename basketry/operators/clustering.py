@@ -113,7 +113,8 @@ class BatchedKMeans:
     task (at most a few hundred small vectors), and returns per-cluster
     sums and counts, which are reduced by ordinary aggregation.  A fit stops
     when its centres no longer move, that is when no assignment changes, or
-    after ``max_rounds`` rounds.  Seeding is k-means++: each next centre is
+    after ``max_rounds`` rounds; a centre that loses all its points moves to
+    the point farthest from its nearest centre.  Seeding is k-means++: each next centre is
     drawn with probability proportional to the squared distance to the
     nearest chosen one, by exponential keys on hashed uniforms, so a seed
     gives the same draw whatever the partitioning.
@@ -204,12 +205,49 @@ class BatchedKMeans:
             result[r["fit"]] = (sums_i, counts_i, sse_i + r["sse"])
         return result
 
+    def _farthest(self, wanted: dict[int, int]) -> dict[int, list[np.ndarray]]:
+        """Per fit, the ``wanted[fit]`` points farthest from their nearest centre."""
+        centers = {i: self.centers[i] for i in wanted}
+
+        def far(batches):
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                _, x = _points_arrays(pdf)
+                out_fit, out_d, out_x = [], [], []
+                for i, c in centers.items():
+                    d = _sq_dist(x, c).min(axis=1)
+                    for j in np.argsort(-d, kind="stable")[: wanted[i]]:
+                        out_fit.append(i)
+                        out_d.append(float(d[j]))
+                        out_x.append(x[j].tolist())
+                yield pd.DataFrame({"fit": out_fit, "key": out_d, "x": out_x})
+
+        rows = self.points.mapInPandas(far, SEED_SCHEMA).collect()
+        picked: dict[int, list[np.ndarray]] = {i: [] for i in wanted}
+        for r in sorted(rows, key=lambda r: -r["key"]):
+            if len(picked[r["fit"]]) < wanted[r["fit"]] and r["key"] > 0:
+                picked[r["fit"]].append(np.array(r["x"]))
+        return picked
+
     def fit(self) -> "BatchedKMeans":
         self._seed()
+        return self.iterate()
+
+    def iterate(self) -> "BatchedKMeans":
+        """Lloyd rounds from the current centres until every fit settles.
+
+        A centre left without points moves to the point farthest from its
+        nearest centre, so every cluster keeps a member while the data has
+        at least k distinct points.
+        """
         active = list(range(len(self.fits)))
         while active:
             stats = self._step(active)
             still = []
+            empty = {i: int((stats[i][1] == 0).sum()) for i in active
+                     if self.rounds[i] < self.max_rounds and (stats[i][1] == 0).any()}
+            far = self._farthest(empty) if empty else {}
             for i in active:
                 sums, counts, sse = stats[i]
                 if self.rounds[i] >= self.max_rounds:
@@ -217,6 +255,8 @@ class BatchedKMeans:
                     continue
                 old = self.centers[i]
                 new = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], old)
+                for j, point in zip(np.flatnonzero(counts == 0), far.get(i, [])):
+                    new[j] = point
                 self.rounds[i] += 1
                 if np.array_equal(new, old):
                     self.inertia[i] = sse

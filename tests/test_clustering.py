@@ -108,3 +108,18 @@ def test_estimate_close_to_exact_above_sample_size(spark):
     for k in exact:
         assert 5000 <= est[k][1] < 6000
         assert abs(est[k][0] - exact[k]) < 0.03
+
+
+def test_empty_cluster_is_relocated(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(120, 2))
+    features = _points(spark, x).drop("L")
+    moments = clustering.feature_moments(features)
+    points = clustering._scaled_points(features, moments, list(CLUSTER_FEATURES))
+    km = clustering.BatchedKMeans(points, [(3, 1)])
+    # A start with one centre far from every point: it gets no members.
+    km.centers = {0: np.array([[0.0] * 7, [0.1] + [0.0] * 6, [1000.0] * 7])}
+    km.iterate()
+    z = np.stack(points.toPandas()["x"].to_numpy())
+    labels = ((z[:, None, :] - km.centers[0][None]) ** 2).sum(-1).argmin(1)
+    assert len(set(labels)) == 3
