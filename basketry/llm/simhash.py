@@ -17,7 +17,7 @@ each pair are tallied, and pairs with enough of them are verified bit by bit.
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +39,12 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
     if not words:
         return 0
     starts = max(1, len(words) - shingle_words + 1)
+    shingles = map(b" ".join, zip(*[words[i:] for i in range(shingle_words)])) if starts > 1 else iter([b" ".join(words)])
+    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
     ones = np.zeros(64, np.int64)
     for at in range(0, starts, _PIECE):
-        hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(words[i:i + shingle_words]), HASH_SEED)
-                              for i in range(at, min(at + _PIECE, starts))), ">u8")
-        ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.int64)
+        piece = np.fromiter(islice(hashes, _PIECE), np.uint64, min(_PIECE, starts - at)).byteswap()
+        ones += np.unpackbits(piece.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint32)
     return int.from_bytes(np.packbits(2 * ones > starts).tobytes(), "big", signed=True)
 
 
