@@ -78,13 +78,15 @@ def forward_backward(scores: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -
     return np.exp(both[:, 1] - total), np.exp(joint).sum(0)
 
 
-def fit_lines(documents: list[tuple[np.ndarray, int]], rounds: int = 150, rate: float = 0.1, decay: float = 1e-3) -> LineModel:
+def fit_lines(documents: list[tuple[np.ndarray, int]], rounds: int = 200, rate: float = 0.1, decay: float = 1e-5) -> LineModel:
     """Fit the field on (line features, label) per document; without both labels it scores all documents alike."""
     width = 3 * (len(_CLASSES) + 4) + 1
     model = LineModel(np.zeros(width), np.zeros((2, 2)))
     if len({label for _, label in documents}) < 2:
         return model
     features = np.concatenate([f for f, _ in documents])
+    scale = features.std(0) + 0.01
+    features = features / scale
     sizes = np.array([len(f) for f, _ in documents])
     labels = np.array([label for _, label in documents])
     # Each document weighs the same, however many lines it has.
@@ -99,7 +101,7 @@ def fit_lines(documents: list[tuple[np.ndarray, int]], rounds: int = 150, rate:
             mean[k] = 0.9 * mean[k] + 0.1 * slope
             square[k] = 0.999 * square[k] + 0.001 * slope ** 2
             model[k][...] += rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
-    return model
+    return LineModel(model.weights / scale, model.pairs)
 
 
 def score_texts(texts: list[bytes], model: LineModel) -> np.ndarray:
