@@ -68,10 +68,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     The row with the largest id stays, as in :func:`exact_duplicates`.
     Copies of frequent texts are removed before anything is shuffled.
     """
-    frequent = F.broadcast(frequent_digests(_digested(docs, id_col, text_col))
-                           .select(F.col("digest").alias("_digest"), F.col("keep.id").alias("_keep")))
-    rest = (docs.withColumn("_digest", digest(F.col(text_col)))
-            .join(frequent.withColumn("_frequent", F.lit(True)), "_digest", "left")
-            .where(F.col("_frequent").isNull() | F.col(id_col).eqNullSafe(F.col("_keep"))))
-    best = Window.partitionBy("_digest").orderBy(F.col(id_col).desc_nulls_last())
-    return rest.withColumn("_place", F.row_number().over(best)).where("_place = 1").select(*docs.columns)
+    frequent = (frequent_digests(_digested(docs, id_col, text_col))
+                .select("digest", F.col("keep.id").alias("keep"), F.lit(True).alias("frequent")))
+    rest = (docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest"))
+            .join(F.broadcast(frequent), "digest", "left")
+            .where(F.col("frequent").isNull() | F.col("id").eqNullSafe(F.col("keep"))))
+    best = Window.partitionBy("digest").orderBy(F.col("id").desc_nulls_last())
+    return rest.withColumn("place", F.row_number().over(best)).where("place = 1").select("doc.*")

@@ -133,6 +133,7 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id")
 
     Rows that share an id, or have none, all get that id's largest number of copies.
     """
-    times = mixed.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(times, docs[id_col].eqNullSafe(times["_id"]))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies")))).select(*[docs[c] for c in docs.columns]))
+    times = mixed.groupBy(F.col(id_col).alias("of")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"))
+    return (rows.join(times, F.col("id").eqNullSafe(F.col("of")))
+            .select("doc", F.explode(F.array_repeat(F.lit(True), F.col("copies")))).select("doc.*"))
