@@ -26,10 +26,11 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.schemas import CLUSTER_FEATURES
+from basketry.session import saved
 
 DEFAULT_KS = tuple(range(2, 11))
 DEFAULT_RESTARTS = 10
@@ -102,7 +103,7 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 
 SEED_SCHEMA = "fit int, key double, x array<double>"
-STEP_SCHEMA = "fit int, cluster int, n long, s array<double>, sse double"
+STEP_SCHEMA = "fit int, cluster int, n long, members long, s array<double>, sse double"
 
 
 class BatchedKMeans:
@@ -112,7 +113,7 @@ class BatchedKMeans:
     for every unfinished fit, using the current centres shipped with the
     task (at most a few hundred small vectors), and returns per-cluster
     sums and counts, which are reduced by ordinary aggregation.  A fit stops
-    when its centres no longer move, that is when no assignment changes, or
+    when no assignment changes, by a checksum of each cluster's members, or
     after ``max_rounds`` rounds; a centre that loses all its points moves to
     the point farthest from its nearest centre.  Seeding is k-means++: each next centre is
     drawn with probability proportional to the squared distance to the
@@ -170,8 +171,9 @@ class BatchedKMeans:
             for pdf in batches:
                 if pdf.empty:
                     continue
-                _, x = _points_arrays(pdf)
-                out_fit, out_c, out_n, out_s, out_e = [], [], [], [], []
+                ids, x = _points_arrays(pdf)
+                marks = (_uniform(ids, 0, 0) * (1 << 24)).astype(np.int64)
+                out_fit, out_c, out_n, out_m, out_s, out_e = [], [], [], [], [], []
                 for i, c in centers.items():
                     d = _sq_dist(x, c)
                     lab = d.argmin(axis=1)
@@ -181,24 +183,28 @@ class BatchedKMeans:
                     sums = np.zeros((k, x.shape[1]))
                     np.add.at(sums, lab, x)
                     sse = np.bincount(lab, weights=best, minlength=k)
+                    members = np.bincount(lab, weights=marks, minlength=k)
                     for j in range(k):
                         out_fit.append(i)
                         out_c.append(j)
                         out_n.append(int(n[j]))
+                        out_m.append(int(members[j]))
                         out_s.append(sums[j].tolist())
                         out_e.append(float(sse[j]))
-                yield pd.DataFrame({"fit": out_fit, "cluster": out_c, "n": out_n, "s": out_s, "sse": out_e})
+                yield pd.DataFrame({"fit": out_fit, "cluster": out_c, "n": out_n, "members": out_m, "s": out_s, "sse": out_e})
 
         dims = next(iter(self.centers.values())).shape[1]
         sums = [F.sum(F.col("s")[d]).alias(f"s{d}") for d in range(dims)]
         rows = (self.points.mapInPandas(assign, STEP_SCHEMA)
-                .groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *sums)
+                .groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("members").alias("members"), F.sum("sse").alias("sse"), *sums)
                 .collect())
         result: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
         for i in active:
             k, d = self.centers[i].shape
             result[i] = (np.zeros((k, d)), np.zeros(k), 0.0)
+        self.members = {i: {} for i in active}
         for r in rows:
+            self.members[r["fit"]][r["cluster"]] = (r["n"], r["members"])
             sums_i, counts_i, sse_i = result[r["fit"]]
             sums_i[r["cluster"]] = [r[f"s{d}"] for d in range(dims)]
             counts_i[r["cluster"]] = r["n"]
@@ -223,7 +229,9 @@ class BatchedKMeans:
                         out_x.append(x[j].tolist())
                 yield pd.DataFrame({"fit": out_fit, "key": out_d, "x": out_x})
 
-        rows = self.points.mapInPandas(far, SEED_SCHEMA).collect()
+        most = max(wanted.values())
+        rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("key")))
+        rows = self.points.mapInPandas(far, SEED_SCHEMA).withColumn("rank", rank).where(F.col("rank") <= most).collect()
         picked: dict[int, list[np.ndarray]] = {i: [] for i in wanted}
         for r in sorted(rows, key=lambda r: -r["key"]):
             if len(picked[r["fit"]]) < wanted[r["fit"]] and r["key"] > 0:
@@ -242,6 +250,7 @@ class BatchedKMeans:
         at least k distinct points.
         """
         active = list(range(len(self.fits)))
+        before: dict[int, dict] = {}
         while active:
             stats = self._step(active)
             still = []
@@ -258,11 +267,13 @@ class BatchedKMeans:
                 for j, point in zip(np.flatnonzero(counts == 0), far.get(i, [])):
                     new[j] = point
                 self.rounds[i] += 1
-                if np.array_equal(new, old):
+                # Sums of doubles vary with the order of addition, assignments do not.
+                if self.members[i] == before.get(i) and i not in far:
                     self.inertia[i] = sse
                 else:
                     self.centers[i] = new
                     still.append(i)
+            before = self.members
             active = still
         return self
 
@@ -315,16 +326,15 @@ def kmeans_restarts(features: DataFrame, k: int = 8, restarts: int = DEFAULT_RES
 
 def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
           seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS, block_size: int = 2048,
-          exact_limit: int | None = 200_000, sample_size: int = 5000):
+          sample_size: int | None = None):
     """Fit every k with restarts in one batched run, score each by silhouette.
 
     Returns ``(table, chosen_k, models)`` where ``table`` has one row per k
     (K, Inertia, Silhouette, Chosen) and ``models`` maps k to its pipeline.
     The chosen k has the highest silhouette, the smaller k on ties.  The
-    silhouette is exact over all pairs up to ``exact_limit`` customers (its
-    cost grows with the square of the count); above it, a seeded sample of
-    at least ``sample_size`` customers is scored against all customers.
-    ``exact_limit=None`` always takes all pairs.
+    silhouette is exact over all pairs, whose number grows with the square of
+    the customers; with ``sample_size`` a seeded sample of at least so many
+    customers is scored against all of them instead.
     """
     spark = features.sparkSession
     cols = list(CLUSTER_FEATURES)
@@ -344,11 +354,7 @@ def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
         labelled_points = labelled.select(
             "CustomerID", F.array(*[F.col(f"{SCALED_PREFIX}{c}") for c in cols]).alias("x"),
             F.array(*[F.col(f"L{k}") for k in ks]).alias("labels"))
-        n = points.count()
-        if exact_limit is not None and n > exact_limit:
-            queries = sample_points(labelled_points, sample_size, seed)
-        else:
-            queries = labelled_points
+        queries = sample_points(labelled_points, sample_size, seed) if sample_size else labelled_points
         sil = _silhouette(queries, list(ks), labelled_points, block_size).collect()
         scores = {r["K"]: r["Silhouette"] for r in sil}
         chosen = max(ks, key=lambda k: (scores.get(k, -2.0), -k))
@@ -451,7 +457,7 @@ def silhouette_by_k(points: DataFrame, labels: dict[int, Column], cols=CLUSTER_F
                     block_size: int = 2048) -> DataFrame:
     """Exact mean silhouette over all points for each labelling (K, Silhouette)."""
     ks = sorted(labels)
-    lab = _labelled(points, labels, cols).persist()
+    lab = saved(_labelled(points, labels, cols))
     res = _silhouette(lab, ks, lab, block_size)
     return res.select(F.col("K").cast("int"), "Silhouette")
 
@@ -484,7 +490,7 @@ def silhouette_estimate(points: DataFrame, labels: dict[int, Column], sample_siz
     every cluster, so small clusters still count fully in the distances.
     """
     ks = sorted(labels)
-    lab = _labelled(points, labels, cols).persist()
-    queries = sample_points(lab, sample_size, seed).persist()
+    lab = saved(_labelled(points, labels, cols))
+    queries = saved(sample_points(lab, sample_size, seed))
     res = _silhouette(queries, ks, lab, block_size)
     return res.select(F.col("K").cast("int"), "Silhouette", F.col("Scored").cast("long"))

@@ -8,7 +8,6 @@ than landing in one.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +24,10 @@ def snapshot_date(sales: DataFrame) -> DataFrame:
     return sales.agg(F.max("InvoiceDate").alias("SnapshotDate"))
 
 
-def _finish_features(per_customer: DataFrame) -> DataFrame:
-    # The snapshot is the latest of the customers' last purchases, taken as
-    # a scalar subquery over the cached per-customer result, so the sales
-    # are scanned and shuffled once and no join is needed.
-    per_customer = per_customer.persist(StorageLevel.MEMORY_AND_DISK)
-    snapshot = per_customer.select(F.max("LastPurchase")).scalar()
+def _finish_features(per_customer: DataFrame, sales: DataFrame) -> DataFrame:
+    # The snapshot is a scalar subquery: a second scan of the sales that
+    # reads few columns and shuffles one value per task.
+    snapshot = sales.select(F.max("InvoiceDate")).scalar()
     return per_customer.select(
         "CustomerID",
         elapsed_days(F.col("LastPurchase"), snapshot).alias("Recency"),
@@ -55,24 +52,28 @@ def customer_features(sales: DataFrame) -> DataFrame:
         F.sum("Quantity").alias("TotalItems"),
         F.count_distinct("StockCode").alias("UniqueProducts"),
     )
-    return _finish_features(per_customer)
+    return _finish_features(per_customer, sales)
 
 
-def approx_customer_features(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Customer features with HyperLogLog++ distinct counts.
+def _approx_distinct(column: str) -> F.Column:
+    return F.greatest(F.lit(1).cast("long"), F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(12))))
+
+
+def approx_customer_features(sales: DataFrame) -> DataFrame:
+    """Customer features with sketched distinct counts.
 
     Avoids the distinct-count shuffle for very large inputs: each task keeps
-    a fixed-size sketch per customer.  Recency, Monetary and TotalItems stay
+    a sketch per customer, which is small and near exact for few values.  Recency, Monetary and TotalItems stay
     exact; the averages divide by the returned Frequency.
     """
     per_customer = sales.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("LastPurchase"),
-        F.greatest(F.lit(1), F.approx_count_distinct("InvoiceNo", rsd)).alias("Frequency"),
+        _approx_distinct("InvoiceNo").alias("Frequency"),
         F.sum("TotalPrice").alias("Monetary"),
         F.sum("Quantity").alias("TotalItems"),
-        F.greatest(F.lit(1), F.approx_count_distinct("StockCode", rsd)).alias("UniqueProducts"),
+        _approx_distinct("StockCode").alias("UniqueProducts"),
     )
-    return _finish_features(per_customer)
+    return _finish_features(per_customer, sales)
 
 
 def overview_kpis(features: DataFrame) -> DataFrame:

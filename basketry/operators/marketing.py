@@ -19,6 +19,34 @@ LOW_PROBABILITY = 0.3
 HIGH_PROBABILITY = 0.7
 
 
+# What to do for the clusters of each playbook, most important first.
+PLAYBOOK_ACTIONS = {
+    "High-Value Active Customers": (
+        "Enrol them in the loyalty programme", "Present premium versions of what they buy",
+        "Invite them to VIP-only offers", "Reward them for referring others"),
+    "New or Low-Spend Customers": (
+        "Show the breadth of the range", "Promote entry-level products",
+        "Send content that builds the relationship", "Give an incentive for the second purchase"),
+    "Churning High-Value Customers": (
+        "Offer a personal incentive to return", "Ask why they stopped buying",
+        "Build a win-back offer from their purchases", "Assign them to VIP service"),
+    "Lapsed Customers": (
+        "Offer a strong incentive to return", "Say that they are missed and recommend products",
+        "Check that reactivation pays for itself", "Make a last offer before mailings stop"),
+    DEFAULT_PLAYBOOK: (
+        "Cross-sell from their purchase history", "Reward more frequent orders",
+        "Explain what the products do for them", "Survey what would make them buy more"),
+}
+STRATEGY_ACTIONS = {
+    "Re-engagement": ("Send a special discount", "Present new products that match earlier purchases",
+                      "Run a campaign that says they are missed"),
+    "Nurturing": ("Recommend products personally", "Ship the next purchase free of charge",
+                  "Send tips on using the products"),
+    "Upsell": ("Suggest premium products or upgrades", "Put together a bundle deal",
+               "Give early access to new products"),
+}
+
+
 def playbook(description: Column) -> Column:
     """Playbook name from case-sensitive words of a description."""
     expr = None
@@ -36,14 +64,28 @@ def segment_playbook(profiles: DataFrame) -> DataFrame:
     return profiles.select("Cluster", "Description", playbook(F.col("Description")).alias("Playbook"))
 
 
+def _actions(name: str, actions: dict[str, tuple[str, ...]]) -> Column:
+    texts = F.create_map(*[x for k, v in actions.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
+    return F.try_element_at(texts, F.col(name)).alias("Actions")
+
+
+def playbook_actions(playbooks: DataFrame) -> DataFrame:
+    """The four actions of each cluster's playbook."""
+    return playbooks.select("Cluster", "Playbook", _actions("Playbook", PLAYBOOK_ACTIONS))
+
+
+def strategy_actions(strategies: DataFrame, keys=("CustomerID", "InvoiceDate")) -> DataFrame:
+    """The three actions of each scored purchase's strategy; null without a strategy."""
+    return strategies.select(*keys, "Strategy", _actions("Strategy", STRATEGY_ACTIONS))
+
+
 def customer_playbook_tags(clustered: DataFrame, playbooks: DataFrame) -> DataFrame:
     """Each customer with its cluster and the cluster's playbook.
 
-    The playbook table has one row per cluster (at most ten), so it is
-    broadcast and the customer table is not shuffled.
+    The playbook table has one row per cluster, which the planner sees.
     """
     return clustered.select("CustomerID", "Cluster").join(
-        F.broadcast(playbooks.select("Cluster", "Playbook")), "Cluster", "left"
+        playbooks.select("Cluster", "Playbook"), "Cluster", "left"
     ).select("CustomerID", "Cluster", "Playbook")
 
 
@@ -74,7 +116,7 @@ def campaign_roi(campaigns: DataFrame, economics: DataFrame) -> DataFrame:
         "*", F.explode(F.when(F.col("Cluster").isNull(), cluster_ids)
                        .otherwise(F.array(F.col("Cluster")))).alias("Target"))
     joined = targets.drop("Cluster").join(
-        F.broadcast(economics.withColumnRenamed("Cluster", "Target")), "Target")
+        economics.withColumnRenamed("Cluster", "Target"), "Target")
     reach = F.coalesce(F.col("CustomersReached"), F.col("DefaultReach"))
     conversions = (reach.cast("double") * (F.col("ConversionRatePct") / F.lit(100.0))).cast("long")
     revenue = conversions * F.col("AvgPurchaseValue")
@@ -91,7 +133,7 @@ def campaign_roi(campaigns: DataFrame, economics: DataFrame) -> DataFrame:
 def campaign_plan(roi: DataFrame, playbooks: DataFrame) -> DataFrame:
     """Campaign projections with each cluster's playbook, ranked by ROI."""
     w = Window.partitionBy("CampaignID").orderBy(F.desc("ROI"), F.asc("Cluster"))
-    return roi.join(F.broadcast(playbooks.select("Cluster", "Playbook")), "Cluster", "left").select(
+    return roi.join(playbooks.select("Cluster", "Playbook"), "Cluster", "left").select(
         "CampaignID", "Cluster", "Playbook", "ROI", "Outcome",
         F.row_number().over(w).cast("int").alias("Rank"))
 
@@ -125,8 +167,8 @@ def customer_scorecard(scored: DataFrame, playbooks: DataFrame) -> DataFrame:
     """One wide row per customer: features, RFM, cluster and playbook.
 
     ``scored`` is ``rfm_segments`` carrying ``AvgPurchaseValue`` and
-    ``Cluster``; the per-cluster playbook table is broadcast.
+    ``Cluster``.
     """
-    return scored.join(F.broadcast(playbooks.select("Cluster", "Playbook")), "Cluster", "left").select(
+    return scored.join(playbooks.select("Cluster", "Playbook"), "Cluster", "left").select(
         "CustomerID", "Recency", "Frequency", "Monetary", "AvgPurchaseValue",
         "RFM_Score", "RFM_Segment", "Cluster", "Playbook")

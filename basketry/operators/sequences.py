@@ -10,11 +10,11 @@ history has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import day_of_week, elapsed_days, weekend_flag
+from basketry.session import saved
 
 # Days-until value given to a customer's last event (no next purchase).
 NO_NEXT_PURCHASE = 999
@@ -43,22 +43,20 @@ def neighbours(df: DataFrame, prev: list[str], nxt: list[str], key: str = "Custo
     ``KeyCount``.
     """
     bucket = time_bucket(order) if bucket is None else bucket
-    d = df.withColumn("__b", bucket)
+    # Both the windowed rows and the bucket summary are made from these rows.
+    d = saved(df.withColumn("__b", bucket))
     w = Window.partitionBy(key, "__b").orderBy(order)
-    # One shuffle by (key, bucket); the windowed rows are cached because both
-    # the bucket summary and the final rows are read from them.
     inner = d.select(
         "*",
         F.row_number().over(w).alias("__pos"),
         F.count(F.lit(1)).over(Window.partitionBy(key, "__b")).alias("__n"),
         *[F.lag(c).over(w).alias(f"__p_{c}") for c in prev],
         *[F.lead(c).over(w).alias(f"__q_{c}") for c in nxt],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    lasts = inner.where(F.col("__pos") == F.col("__n")).select(
-        key, "__b", F.struct(*[F.col(c) for c in prev]).alias("__last"), F.col("__n").alias("__cnt"))
-    firsts = inner.where(F.col("__pos") == 1).select(
-        key, "__b", F.struct(*[F.col(c) for c in nxt]).alias("__first"))
-    summary = lasts.join(firsts, [key, "__b"])
+    )
+    summary = d.groupBy(key, "__b").agg(
+        F.max_by(F.struct(*[F.col(c) for c in prev or [order]]), order).alias("__last"),
+        F.min_by(F.struct(*[F.col(c) for c in nxt or [order]]), order).alias("__first"),
+        F.count(F.lit(1)).alias("__cnt"))
     wb = Window.partitionBy(key).orderBy("__b")
     summary = summary.select(
         key, "__b",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import cleaning, customers, rfm, sequences
+from basketry.operators import cleaning, customers, rfm, sequences, trends
+from basketry.session import saved
 from basketry.sources import read_invoice_lines
 
 
@@ -67,7 +68,7 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartile edges of recency, frequency and spend, with fallback flags."""
-    features = customer_features(spark, data_dir).persist()
+    features = saved(customer_features(spark, data_dir))
     return rfm.quantile_edges(features, exact=True)
 
 
@@ -78,7 +79,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM quartile scores and segment name per customer."""
-    features = customer_features(spark, data_dir).persist()
+    features = saved(customer_features(spark, data_dir))
     return rfm.rfm_segments(features)
 
 
@@ -89,7 +90,7 @@ def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and mean features of each RFM segment."""
-    features = customer_features(spark, data_dir).persist()
+    features = saved(customer_features(spark, data_dir))
     return rfm.segment_kpis(rfm.rfm_segments(features, extra=("AvgPurchaseValue",)))
 
 
@@ -110,7 +111,22 @@ def value_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repurchase_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of events followed by a purchase within 30 days, per segment."""
-    clean = sales(spark, data_dir).persist()
-    features = customers.customer_features(clean).persist()
+    clean = sales(spark, data_dir)
+    features = saved(customers.customer_features(clean))
     table = sequences.purchase_table(sequences.purchase_events(clean))
     return sequences.repurchase_rate_by_segment(table, rfm.rfm_segments(features))
+
+
+def churn_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of each month's new customers after 3, 6 and 9 months."""
+    return trends.churn_cohorts(sales(spark, data_dir))
+
+
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold and returned items per stock code."""
+    return trends.returns_by_product(read_invoice_lines(spark, data_dir))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock codes bought together more often than chance, per country."""
+    return trends.product_affinity(sales(spark, data_dir))

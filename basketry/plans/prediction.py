@@ -2,8 +2,8 @@
 
 Both models are trained on the purchase table (the value model on its
 value-labelled subset) split by the seeded key hash, so a row keeps its
-side in both.  Fitted models are remembered per data folder within a
-process; scoring jobs load them back from a model folder, as a separate
+side in both.  The latest models are remembered for as long as the input
+files stay the same; scoring jobs load them back from a model folder, as a separate
 scoring service would.
 """
 
@@ -16,8 +16,9 @@ from basketry.functions.calendar import decode_day_name, decode_month_name, week
 from basketry.models import store
 from basketry.operators import marketing, prediction, rfm, sequences
 from basketry.plans import batch
-from basketry.session import work_dir
+from basketry.session import saved, work_dir
 from basketry.sources import read_scoring_requests
+from basketry.sources.tables import table_version
 
 REPURCHASE_MODEL = "repurchase"
 VALUE_MODEL = "purchase_value"
@@ -29,7 +30,7 @@ _MODELS: dict[tuple, dict] = {}
 
 def _tables(spark: SparkSession, data_dir: str):
     table = batch.purchase_table(spark, data_dir)
-    table = table.checkpoint() if spark.sparkContext.getCheckpointDir() else table.persist()
+    table = saved(table)
     return table, sequences.value_table(table)
 
 
@@ -49,9 +50,10 @@ class _Trained(dict):
 
 
 def trained(spark: SparkSession, data_dir: str) -> dict:
-    """Tables, hold-out sides and the two models, computed once per folder."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """Tables, hold-out sides and the two models, computed once per state of the input files."""
+    key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "invoice_lines"))
     if key not in _MODELS:
+        _MODELS.clear()
         table, values = _tables(spark, data_dir)
         _MODELS[key] = _Trained(table=table, values=values, test=prediction.split(table)[1],
                                 v_test=prediction.split(values)[1])
@@ -176,7 +178,7 @@ def segment_expected_value(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max_by(F.struct(*[c for c in table.columns if c != "CustomerID"]), "InvoiceDate").alias("e")
     ).select("CustomerID", "e.*")
     scored = prediction.score_value(prediction.score_probability(latest, m["forest"]), m["boost"])
-    segments = rfm.rfm_segments(batch.customer_features(spark, data_dir).persist())
+    segments = rfm.rfm_segments(saved(batch.customer_features(spark, data_dir)))
     joined = scored.select("CustomerID", "Probability", "PredictedValue").join(
         segments.select("CustomerID", "RFM_Segment"), "CustomerID")
     ev = F.col("Probability") * F.col("PredictedValue")

@@ -284,3 +284,34 @@ ALL_CHANNEL_CUSTOMER_FEATURES_SQL = CUSTOMER_FEATURES_SQL.replace(
     f"FROM (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country "
     f"FROM invoice_lines UNION ALL SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, "
     f"UnitPrice, CustomerID, Country FROM ({INGEST_EXPORT_FILES_SQL}))")
+
+CHURN_COHORTS_SQL = f"""
+WITH s AS ({CLEAN_INVOICE_LINES_SQL}),
+m AS (SELECT DISTINCT CustomerID, CAST(Year * 12 + Month - 1 AS INT) AS b FROM s),
+f AS (SELECT CustomerID, min(b) AS a FROM m GROUP BY CustomerID),
+r AS (SELECT a, f.CustomerID, max(CAST(b = a + 3 AS INT)) AS r3, max(CAST(b = a + 6 AS INT)) AS r6,
+             max(CAST(b = a + 9 AS INT)) AS r9 FROM f JOIN m USING (CustomerID) GROUP BY ALL)
+SELECT CAST(a // 12 AS INT) AS Year, CAST(a % 12 + 1 AS INT) AS Month, count(*) AS Customers,
+       CASE WHEN (SELECT max(b) FROM m) > a + 3 THEN avg(r3) END AS Retained3,
+       CASE WHEN (SELECT max(b) FROM m) > a + 6 THEN avg(r6) END AS Retained6,
+       CASE WHEN (SELECT max(b) FROM m) > a + 9 THEN avg(r9) END AS Retained9
+FROM r GROUP BY a"""
+
+RETURNS_BY_PRODUCT_SQL = f"""
+WITH sold AS (SELECT StockCode, sum(Quantity) AS n FROM ({CLEAN_INVOICE_LINES_SQL}) GROUP BY ALL),
+back AS (SELECT StockCode, sum(abs(Quantity)) AS n FROM invoice_lines
+         WHERE InvoiceNo LIKE 'C%' AND Quantity <> 0 AND UnitPrice > 0 AND CAST(UnitPrice AS VARCHAR) <> 'nan'
+           AND Description IS NOT NULL AND CustomerID IS NOT NULL AND Country IS NOT NULL GROUP BY ALL)
+SELECT StockCode, CAST(coalesce(sold.n, 0) AS BIGINT) AS SoldItems, CAST(coalesce(back.n, 0) AS BIGINT) AS ReturnedItems,
+       coalesce(back.n, 0) / sold.n AS ReturnRate
+FROM sold FULL JOIN back USING (StockCode)"""
+
+PRODUCT_AFFINITY_SQL = f"""
+WITH h AS (SELECT DISTINCT Country, InvoiceNo, StockCode FROM ({CLEAN_INVOICE_LINES_SQL})),
+n AS (SELECT Country, count(DISTINCT InvoiceNo) AS N FROM h GROUP BY ALL),
+c AS (SELECT Country, StockCode, count(*) AS k FROM h GROUP BY ALL),
+p AS (SELECT a.Country, a.StockCode AS StockCodeA, b.StockCode AS StockCodeB, count(*) AS Together
+      FROM h a JOIN h b ON a.Country = b.Country AND a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY ALL)
+SELECT p.*, x.k AS InvoicesA, y.k AS InvoicesB, Together * N / (x.k * y.k) AS Lift
+FROM p JOIN n USING (Country) JOIN c x ON x.Country = p.Country AND x.StockCode = StockCodeA
+JOIN c y ON y.Country = p.Country AND y.StockCode = StockCodeB WHERE Together * N > x.k * y.k"""

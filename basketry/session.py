@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: zone-less timestamps, adaptive execution
 # (coalescing and skew-join splitting at run time) and Arrow transfer for
@@ -58,6 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return local
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the shared checkpoint folder.
+
+    Unlike a cache it is never handed to another plan, so a later run over
+    changed input sees the change.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder under the shared checkpoint root for one job's outputs.
 
@@ -66,8 +75,4 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     root = checkpoint_root(spark)
     path = f"{root}/basketry/{name}"
-    if fresh:
-        path = f"{path}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{path}/{uuid.uuid4().hex}" if fresh else path

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketry import schemas
@@ -26,6 +27,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
     if schema is not None:
         reader = reader.schema(schema)
     try:
+        if fmt == "parquet" and isinstance(schema, StructType):
+            missing = set(schema.names) - set(spark.read.parquet(path).columns)
+            if missing:
+                raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
         return reader.load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -33,6 +38,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
         raise
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """The state of a table's files: changes whenever one is replaced, added or removed.
+
+    Reads no column, only each file's path, size and time of change.
+    """
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return (path, *files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None, **options) -> str:
     """Overwrite a table at ``path``; CSV is written with a header."""
