@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 _NEVER = np.iinfo(np.int64).max
 #: White space by Unicode; ``str.split`` also splits at the four separators of _CONTROL.
-_SPACES = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 _CACHED_WORDS = 400_000
 _BATCH_CHARS = 1 << 22
