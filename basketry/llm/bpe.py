@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 _NEVER = np.iinfo(np.int64).max
-#: White space by Unicode; ``str.split`` also splits at the four separators of _CONTROL.
-_SPACES = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+#: White space by Unicode, without the four separators of _CONTROL at which ``str.split`` splits too.
+_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 _CACHED_WORDS = 400_000
 _BATCH_CHARS = 1 << 22
