@@ -168,16 +168,18 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                          "ValueBefore", "ValueAfter", same.alias("Same"))
 
 
-def segment_expected_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected 30-day value of each customer's latest purchase, per segment."""
-    m = trained(spark, data_dir)
+def segment_expected_value(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Expected 30-day value of each customer's latest purchase, per segment, by the stored models."""
+    model_dir = model_dir or save_prediction_models(spark, data_dir, work_dir(spark, "models"))
     # Each customer's latest event by an aggregate (partial per task), not a
     # window, so a very large account is not sorted in one task.
-    table = m["table"]
+    table = saved(batch.purchase_table(spark, data_dir))
     latest = table.groupBy("CustomerID").agg(
         F.max_by(F.struct(*[c for c in table.columns if c != "CustomerID"]), "InvoiceDate").alias("e")
     ).select("CustomerID", "e.*")
-    scored = prediction.score_value(prediction.score_probability(latest, m["forest"]), m["boost"])
+    scored = prediction.score_value(
+        prediction.score_probability(latest, store.load_model(model_dir, REPURCHASE_MODEL)),
+        store.load_model(model_dir, VALUE_MODEL))
     segments = rfm.rfm_segments(saved(batch.customer_features(spark, data_dir)))
     joined = scored.select("CustomerID", "Probability", "PredictedValue").join(
         segments.select("CustomerID", "RFM_Segment"), "CustomerID")
