@@ -32,7 +32,8 @@ _NEVER = np.iinfo(np.int64).max
 #: White space by Unicode, without the four separators of _CONTROL at which ``str.split`` splits too.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
-_CACHED_WORDS = 400_000
+#: Characters of text whose tokens are remembered.
+_CACHED_CHARS = 1 << 25
 _BATCH_CHARS = 1 << 22
 #: Below this character NFC leaves single letters alone and categories are settled.
 _LATIN_END = "\u0250"
@@ -77,6 +78,7 @@ class WordBpe:
             self.reach[token[:_HEAD]] = max(self.reach.get(token[:_HEAD], 0), len(token))
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
+        self.cached = 0
 
     def _merges(self, merges: list[tuple[str, str]], vocab: dict[str, int]) -> None:
         """Merge ranks, the edges of every token's merge tree, and the tokens that merging can give."""
@@ -198,8 +200,7 @@ class WordBpe:
 
     def _learn(self, chunks: set[str]) -> None:
         """Put the tokens of new chunks into the cache, as packed ids."""
-        if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
+        self.cached += sum(map(len, chunks))
         split = {c: self._pieces(c) for c in chunks}
         new = list({p for pieces in split.values() for p in pieces if p not in self.words and isinstance(p, str)})
         self.words.update(zip(new, self.encode_words(new)))
@@ -210,8 +211,10 @@ class WordBpe:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [_SPACES.split(t) if _CONTROL.search(t) else t.split() for t in texts]
-        if len(self.chunks) > _CACHED_WORDS:
+        if self.cached > _CACHED_CHARS:
+            self.words.clear()
             self.chunks.clear()
+            self.cached = 0
         if new := set().union(*split).difference(self.chunks):
             self._learn(new)
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]

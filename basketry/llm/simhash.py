@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketry.llm.components import connected_components
+from basketry.llm.exact_dedup import digest
 from basketry.llm.tables import saved
 
 HASH_SEED = 42
@@ -105,6 +106,19 @@ def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     return lists.mapInArrow(link, "a long, b long")
 
 
+def _grouped(marked: DataFrame, max_bits: int) -> DataFrame:
+    """Add ``first`` to rows of ``fingerprint`` and ``member``: the smallest member of the row's component."""
+    if not 0 <= max_bits <= 3:
+        raise ValueError("max_bits must be from 0 to 3")
+    marked = saved(marked)
+    distinct = saved(marked.groupBy("fingerprint").agg(F.min("member").alias("own")))
+    hung = connected_components(_links(distinct, max_bits))
+    rooted = (distinct.join(hung, distinct.fingerprint == hung.node, "left")
+              .select("fingerprint", "own", F.coalesce("component", "fingerprint").alias("root")))
+    smallest = rooted.groupBy("root").agg(F.min("own").alias("first"))
+    return marked.join(rooted.join(smallest, "root").select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``fingerprint`` (long) and ``component_id``.
@@ -117,25 +131,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
     its component's smallest id, or null if the component has none.  Other
     columns are ignored, whatever their names.
     """
-    if not 0 <= max_bits <= 3:
-        raise ValueError("max_bits must be from 0 to 3")
-    marked = saved(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
-    distinct = saved(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    hung = connected_components(_links(distinct, max_bits))
-    rooted = (distinct.join(hung, distinct.fingerprint == hung.node, "left")
-              .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(components, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    marked = docs.select(F.col(id_col).alias("member"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint"))
+    return _grouped(marked, max_bits).select(F.col("member").alias(id_col), "fingerprint", F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the near duplicates: the document with the smallest id of each component stays.
+    """``docs`` without the near duplicates: one document of each component stays.
 
-    All columns stay as they are.  Rows without an id stay, since nothing
-    tells them apart from their component's other rows.
+    It is the one with the smallest id; of different texts under that id, or
+    where no document of the component has an id, the text with the smallest
+    digest.  Rows equal in id and text are one document and stay or go
+    together.  All columns stay as they are.
     """
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == extra["_extra"], "left_anti")
+    member = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest"))
+    grouped = _grouped(docs.select(member.alias("member"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), max_bits)
+    extra = grouped.where(~F.col("member").eqNullSafe(F.col("first"))).select("member.id", "member.digest").distinct()
+    same = docs[id_col].eqNullSafe(extra["id"]) & (digest(docs[text_col]) == extra["digest"])
+    return docs.join(extra, same, "left_anti")
