@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -93,8 +94,9 @@ def _uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
     return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53) + 0.5 / float(1 << 53)
 
 
-def _points_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return pdf["CustomerID"].to_numpy(), np.stack(pdf["x"].to_numpy()).astype(np.float64)
+def _points_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Customer ids, and their coordinates as one matrix over the batch's own memory."""
+    return batch["CustomerID"].to_numpy(), batch["x"].flatten().to_numpy().reshape(len(batch), -1)
 
 
 def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -102,8 +104,8 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return (diff * diff).sum(axis=2)
 
 
-SEED_SCHEMA = "fit int, key double, x array<double>"
-STEP_SCHEMA = "fit int, cluster int, n long, members long, s array<double>, sse double"
+SEED_SCHEMA = "fit long, key double, x array<double>"
+STEP_SCHEMA = "fit long, cluster long, n long, members long, s array<double>, sse double"
 
 
 class BatchedKMeans:
@@ -139,10 +141,8 @@ class BatchedKMeans:
 
             def pick(batches, active=active, current=current, step=step):
                 best: dict[int, tuple[float, np.ndarray]] = {}
-                for pdf in batches:
-                    if pdf.empty:
-                        continue
-                    ids, x = _points_arrays(pdf)
+                for batch in filter(len, batches):
+                    ids, x = _points_arrays(batch)
                     for i in active:
                         u = _uniform(ids, fits[i][1], step)
                         if step == 0:
@@ -154,10 +154,11 @@ class BatchedKMeans:
                         j = int(np.argmax(key))
                         if key[j] > -np.inf and (i not in best or key[j] > best[i][0]):
                             best[i] = (float(key[j]), x[j])
-                yield pd.DataFrame({"fit": list(best), "key": [b[0] for b in best.values()],
-                                    "x": [b[1].tolist() for b in best.values()]})
+                if best:
+                    yield pa.RecordBatch.from_pydict({"fit": list(best), "key": [b[0] for b in best.values()],
+                                                      "x": [b[1].tolist() for b in best.values()]})
 
-            rows = (self.points.mapInPandas(pick, SEED_SCHEMA)
+            rows = (self.points.mapInArrow(pick, SEED_SCHEMA)
                     .groupBy("fit").agg(F.max_by("x", "key").alias("x")).collect())
             for r in rows:
                 chosen[r["fit"]].append(np.array(r["x"]))
@@ -168,34 +169,28 @@ class BatchedKMeans:
         centers = {i: self.centers[i] for i in active}
 
         def assign(batches):
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                ids, x = _points_arrays(pdf)
+            # One set of sums per task, whatever its number of batches.
+            counts = {i: np.zeros((2, len(c)), np.int64) for i, c in centers.items()}
+            sums = {i: np.zeros((len(c), c.shape[1] + 1)) for i, c in centers.items()}
+            for batch in filter(len, batches):
+                ids, x = _points_arrays(batch)
                 marks = (_uniform(ids, 0, 0) * (1 << 24)).astype(np.int64)
-                out_fit, out_c, out_n, out_m, out_s, out_e = [], [], [], [], [], []
                 for i, c in centers.items():
                     d = _sq_dist(x, c)
-                    lab = d.argmin(axis=1)
-                    best = d[np.arange(len(x)), lab]
-                    k = len(c)
-                    n = np.bincount(lab, minlength=k)
-                    sums = np.zeros((k, x.shape[1]))
-                    np.add.at(sums, lab, x)
-                    sse = np.bincount(lab, weights=best, minlength=k)
-                    members = np.bincount(lab, weights=marks, minlength=k)
-                    for j in range(k):
-                        out_fit.append(i)
-                        out_c.append(j)
-                        out_n.append(int(n[j]))
-                        out_m.append(int(members[j]))
-                        out_s.append(sums[j].tolist())
-                        out_e.append(float(sse[j]))
-                yield pd.DataFrame({"fit": out_fit, "cluster": out_c, "n": out_n, "members": out_m, "s": out_s, "sse": out_e})
+                    own = d.argmin(axis=1)[:, None] == np.arange(len(c))
+                    counts[i] += np.stack([own.sum(axis=0), marks @ own])
+                    sums[i] += np.column_stack([own.T.astype(float) @ x, (d * own).sum(axis=0)])
+            yield pa.RecordBatch.from_pydict({
+                "fit": np.repeat(list(centers), [len(c) for c in centers.values()]),
+                "cluster": np.concatenate([np.arange(len(c)) for c in centers.values()]),
+                "n": np.concatenate([n for n, _ in counts.values()]),
+                "members": np.concatenate([m for _, m in counts.values()]),
+                "s": [row[:-1].tolist() for s in sums.values() for row in s],
+                "sse": np.concatenate([s[:, -1] for s in sums.values()])})
 
         dims = next(iter(self.centers.values())).shape[1]
         sums = [F.sum(F.col("s")[d]).alias(f"s{d}") for d in range(dims)]
-        rows = (self.points.mapInPandas(assign, STEP_SCHEMA)
+        rows = (self.points.mapInArrow(assign, STEP_SCHEMA)
                 .groupBy("fit", "cluster").agg(F.sum("n").alias("n"), F.sum("members").alias("members"), F.sum("sse").alias("sse"), *sums)
                 .collect())
         result: dict[int, tuple[np.ndarray, np.ndarray, float]] = {}
@@ -216,10 +211,8 @@ class BatchedKMeans:
         centers = {i: self.centers[i] for i in wanted}
 
         def far(batches):
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                _, x = _points_arrays(pdf)
+            for batch in filter(len, batches):
+                _, x = _points_arrays(batch)
                 out_fit, out_d, out_x = [], [], []
                 for i, c in centers.items():
                     d = _sq_dist(x, c).min(axis=1)
@@ -227,11 +220,12 @@ class BatchedKMeans:
                         out_fit.append(i)
                         out_d.append(float(d[j]))
                         out_x.append(x[j].tolist())
-                yield pd.DataFrame({"fit": out_fit, "key": out_d, "x": out_x})
+                if out_fit:
+                    yield pa.RecordBatch.from_pydict({"fit": out_fit, "key": out_d, "x": out_x})
 
         most = max(wanted.values())
         rank = F.row_number().over(Window.partitionBy("fit").orderBy(F.desc("key")))
-        rows = self.points.mapInPandas(far, SEED_SCHEMA).withColumn("rank", rank).where(F.col("rank") <= most).collect()
+        rows = self.points.mapInArrow(far, SEED_SCHEMA).withColumn("rank", rank).where(F.col("rank") <= most).collect()
         picked: dict[int, list[np.ndarray]] = {i: [] for i in wanted}
         for r in sorted(rows, key=lambda r: -r["key"]):
             if len(picked[r["fit"]]) < wanted[r["fit"]] and r["key"] > 0:
@@ -354,8 +348,9 @@ def sweep(features: DataFrame, ks=DEFAULT_KS, restarts: int = DEFAULT_RESTARTS,
         labelled_points = labelled.select(
             "CustomerID", F.array(*[F.col(f"{SCALED_PREFIX}{c}") for c in cols]).alias("x"),
             F.array(*[F.col(f"L{k}") for k in ks]).alias("labels"))
-        queries = sample_points(labelled_points, sample_size, seed) if sample_size else labelled_points
-        sil = _silhouette(queries, list(ks), labelled_points, block_size).collect()
+        sums = (_sample_sums(sample_points(labelled_points, sample_size, seed).toPandas(), labelled_points, list(ks))
+                if sample_size else _all_sums(labelled_points, list(ks), block_size))
+        sil = _silhouette(sums).collect()
         scores = {r["K"]: r["Silhouette"] for r in sil}
         chosen = max(ks, key=lambda k: (scores.get(k, -2.0), -k))
         table = spark.createDataFrame(
@@ -425,19 +420,36 @@ def _block_sums(ks: list[int]):
 SUMS_SCHEMA = "CustomerID long, K int, C int, Own int, S double, N long"
 
 
-def _silhouette(queries: DataFrame, ks: list[int], refs: DataFrame, block_size: int) -> DataFrame:
-    """Per k: mean silhouette of the query points against all references."""
-    counts = refs.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    q_count = queries.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    rb = max(1, math.ceil(counts / block_size))
-    qb = max(1, math.ceil(q_count / block_size))
-    block = lambda n: F.pmod(F.xxhash64("CustomerID"), F.lit(n)).cast("int")
-    q = queries.select("*", block(qb).alias("qb"),
-                       F.explode(F.sequence(F.lit(0), F.lit(rb - 1))).alias("rb"))
-    r = refs.select("*", block(rb).alias("rb"),
-                    F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("qb"))
-    sums = (q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb"))
-            .applyInPandas(_block_sums(ks), SUMS_SCHEMA))
+def _all_sums(points: DataFrame, ks: list[int], block_size: int) -> DataFrame:
+    """Distance sums of every point to every cluster, by pairs of blocks."""
+    blocks = max(1, math.ceil(points.count() / block_size))
+    block = F.pmod(F.xxhash64("CustomerID"), F.lit(blocks)).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    q = points.select("*", block.alias("qb"), others.alias("rb"))
+    r = points.select("*", block.alias("rb"), others.alias("qb"))
+    return q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInPandas(_block_sums(ks), SUMS_SCHEMA)
+
+
+def _sample_sums(sample: pd.DataFrame, points: DataFrame, ks: list[int]) -> DataFrame:
+    """Distance sums of the sampled points to every cluster, in one pass with one set of sums per task."""
+    measure = _block_sums(ks)
+
+    def run(batches):
+        total = None
+        for held in batches:
+            if len(held):
+                sums = measure(sample, held)
+                if total is not None:
+                    sums[["S", "N"]] += total[["S", "N"]]
+                total = sums
+        if total is not None:
+            yield total
+
+    return points.mapInPandas(run, SUMS_SCHEMA)
+
+
+def _silhouette(sums: DataFrame) -> DataFrame:
+    """Per k: mean silhouette of the points whose distance sums are given, and their number."""
     per_cluster = sums.groupBy("CustomerID", "K", "Own", "C").agg(
         F.sum("S").alias("S"), F.sum("N").alias("N"))
     own = F.col("C") == F.col("Own")
@@ -458,8 +470,7 @@ def silhouette_by_k(points: DataFrame, labels: dict[int, Column], cols=CLUSTER_F
     """Exact mean silhouette over all points for each labelling (K, Silhouette)."""
     ks = sorted(labels)
     lab = saved(_labelled(points, labels, cols))
-    res = _silhouette(lab, ks, lab, block_size)
-    return res.select(F.col("K").cast("int"), "Silhouette")
+    return _silhouette(_all_sums(lab, ks, block_size)).select(F.col("K").cast("int"), "Silhouette")
 
 
 def sample_points(points: DataFrame, sample_size: int, seed: int) -> DataFrame:
@@ -481,16 +492,15 @@ def sample_points(points: DataFrame, sample_size: int, seed: int) -> DataFrame:
 
 
 def silhouette_estimate(points: DataFrame, labels: dict[int, Column], sample_size: int = 5000,
-                        seed: int = DEFAULT_SEED, cols=CLUSTER_FEATURES,
-                        block_size: int = 2048) -> DataFrame:
+                        seed: int = DEFAULT_SEED, cols=CLUSTER_FEATURES) -> DataFrame:
     """Silhouette by k from sampled points scored against all points.
 
     Up to ``sample_size`` points every point is scored and the result is
     exact; above it the sampled points are compared with every point of
-    every cluster, so small clusters still count fully in the distances.
+    every cluster, so small clusters still count fully in the distances.  The
+    sample, which ``sample_size`` bounds, goes to every task.
     """
     ks = sorted(labels)
     lab = saved(_labelled(points, labels, cols))
-    queries = saved(sample_points(lab, sample_size, seed))
-    res = _silhouette(queries, ks, lab, block_size)
-    return res.select(F.col("K").cast("int"), "Silhouette", F.col("Scored").cast("long"))
+    sample = sample_points(lab, sample_size, seed).toPandas()
+    return _silhouette(_sample_sums(sample, lab, ks)).select(F.col("K").cast("int"), "Silhouette", F.col("Scored").cast("long"))

@@ -49,14 +49,17 @@ class _Trained(dict):
         return self[name]
 
 
+def trained_on(table: DataFrame, values: DataFrame) -> dict:
+    """The purchase table, its value-labelled rows, their hold-out sides and the two models."""
+    return _Trained(table=table, values=values, test=prediction.split(table)[1], v_test=prediction.split(values)[1])
+
+
 def trained(spark: SparkSession, data_dir: str) -> dict:
     """Tables, hold-out sides and the two models, computed once per state of the input files."""
     key = (spark.sparkContext.applicationId, table_version(spark, data_dir, "invoice_lines"))
     if key not in _MODELS:
         _MODELS.clear()
-        table, values = _tables(spark, data_dir)
-        _MODELS[key] = _Trained(table=table, values=values, test=prediction.split(table)[1],
-                                v_test=prediction.split(values)[1])
+        _MODELS[key] = trained_on(*_tables(spark, data_dir))
     return _MODELS[key]
 
 

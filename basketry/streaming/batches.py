@@ -3,12 +3,19 @@
 A batch's rows go to ``<root>/batch_id=<n>``, written with overwrite: if a
 batch is replayed after a failure it replaces its own earlier attempt and
 nothing is counted twice.  Readers see the folder as one table with a
-``batch_id`` column and resolve updates by taking, per key, the row of the
-latest batch (merge on read).
+``batch_id`` column.
+
+Outputs that change earlier results are folded as they are stored: batch n
+(from 1) takes in the batches before it back to n less the largest power of
+two that divides n.  Half the batches thus write their own rows only, a row is
+rewritten a logarithmic number of times, and the current state is the fold of
+a logarithmic number of batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,13 +36,53 @@ def read_batches(spark: SparkSession, root: str, schema: StructType,
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         df = spark.read.schema(full).option("basePath", root).parquet(f"{root}/batch_id=*")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     return df
 
 
+def folded_into(batch_id: int) -> list[int]:
+    """The stored batches that ``batch_id`` takes in."""
+    found, step = [], 1
+    while (batch_id + 1) % (2 * step) == 0:
+        found.append(batch_id - step)
+        step *= 2
+    return found
+
+
+def current_batches(last: int) -> list[int]:
+    """The stored batches that together hold everything up to the batch ``last``."""
+    found, number = [], last + 1
+    while number:
+        found.append(number - 1)
+        number &= number - 1
+    return found
+
+
+def write_folded(df: DataFrame, root: str, batch_id: int, schema: StructType,
+                 fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Store a batch's rows folded with those of the earlier batches that it takes in.
+
+    ``fold`` gets rows with a ``batch_id`` and returns rows of ``schema``.
+    """
+    own = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if earlier := folded_into(batch_id):
+        own = own.unionByName(read_batches(df.sparkSession, root, schema).where(F.col("batch_id").isin(earlier)))
+    write_batch(fold(own), root, batch_id)
+
+
+def read_folded(spark: SparkSession, root: str, schema: StructType,
+                fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The state that all stored batches fold to."""
+    rows = read_batches(spark, root, schema)
+    last = rows.agg(F.max("batch_id")).first()[0]
+    return fold(rows.where(F.col("batch_id").isin(current_batches(-1 if last is None else last))))
+
+
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row from the latest batch."""
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))

@@ -55,7 +55,7 @@ def test_silhouette_blocks_match_brute_force(spark):
     df = _points(spark, x, labels)
     exact = clustering.silhouette_by_k(df, {4: F.col("L")}, block_size=64).first()["Silhouette"]
     assert exact == pytest.approx(_brute_silhouette(x, labels), abs=1e-9)
-    est = clustering.silhouette_estimate(df, {4: F.col("L")}, sample_size=120, seed=7, block_size=64).first()
+    est = clustering.silhouette_estimate(df, {4: F.col("L")}, sample_size=120, seed=7).first()
     assert est["Scored"] >= 120 and abs(est["Silhouette"] - exact) < 0.05
     full = clustering.silhouette_estimate(df, {4: F.col("L")}, sample_size=1000).first()
     assert full["Scored"] == 300 and full["Silhouette"] == pytest.approx(exact, abs=1e-12)
