@@ -32,8 +32,8 @@ _NEVER = np.iinfo(np.int64).max
 #: White space by Unicode, without the four separators of _CONTROL at which ``str.split`` splits too.
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
-#: Characters of text whose tokens are remembered.
-_CACHED_CHARS = 1 << 25
+#: Characters of words whose tokens are remembered, some 300,000 words.
+_CACHED_CHARS = 3_000_000
 _BATCH_CHARS = 1 << 22
 #: Below this character NFC leaves single letters alone and categories are settled.
 _LATIN_END = "\u0250"
