@@ -125,10 +125,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> LineModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids.
 
-    Labels that are null or belong to no document are ignored.
+    Labels that are null or belong to no document are ignored.  However often
+    a label or a document is repeated, it counts once.
     """
     chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+              .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
               .orderBy(F.xxhash64("id"), "label").limit(sample))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
@@ -140,6 +141,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
 
     kind = dict(texts.dtypes)["id"]
     rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text").mapInArrow(featurize, f"id {kind}, label int, features binary")
+    rows = rows.groupBy("id", "label").agg(F.min("features").alias("features"))
     found = sorted(((r.id, r.label, bytes(r.features)) for r in rows.collect()))
     width = 3 * (len(_CLASSES) + 4) + 1
     return fit_lines([(np.frombuffer(f, "<f4").reshape(-1, width).astype(float), label) for _, label, f in found])

@@ -156,6 +156,16 @@ def test_line_marginals_match_enumeration():
     assert good[3] == pytest.approx(1 / (1 + np.exp(-2.0)))
 
 
+def test_repeated_rows_do_not_change_the_quality_fit(spark):
+    docs = spark.createDataFrame([(i, f"{'BUY! 99 $$' if i % 2 else 'plain words stand here'} {i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
+    once = quality.fit_quality(docs, labels, sample=10)
+    for _ in range(3):
+        docs, labels = docs.union(docs), labels.union(labels)
+    again = quality.fit_quality(docs, labels, sample=10)
+    assert once.weights.any() and np.array_equal(once.weights, again.weights) and np.array_equal(once.pairs, again.pairs)
+
+
 def test_quality_on_held_out_documents(spark, small_dir):
     docs, labels = (spark.read.parquet(f"{small_dir}/../sf0.01/{t}.parquet") for t in ("documents", "labels"))
     held = quality.in_fold("doc_id")
