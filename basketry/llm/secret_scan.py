@@ -1,9 +1,11 @@
 """Secrets in documents, with a random forest that removes false findings.
 
-Any long run of letters, digits and a few signs that holds a digit is a
-finding.  The forest judges it by its length, by how its characters follow
-each other, by how much of it is dictionary words, by whether it is part of a
-path, and by the words around it.  It is trained on labelled findings.
+A finding is a long run of letters, digits and a few signs, a long run that
+has other signs as well, or what follows ``=`` or ``:``, however short.  One
+finding can be part of another, as a key in a URL is.  The forest judges a
+finding by its length, by how its characters follow each other, by how much of
+it is dictionary words, by whether it is part of a path, and by the words
+around it.  It is trained on labelled findings.
 """
 
 from __future__ import annotations
@@ -23,11 +25,16 @@ from pyspark.sql import functions as F
 
 #: At most so many labelled findings are used for a fit.
 SAMPLE_FINDINGS = 20_000
-_FINDING = re.compile(r"[A-Za-z0-9+/_\-]{16,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_\-]{16,}")
+_SIGNED_RUN = re.compile(r"[^\s\"'`<>=:\x7f-\U0010ffff]{16,}")
+#: What follows = or : (but not the :// of a URL), in quotes or up to white space or the next name with a value.
+_VALUE = re.compile(r"""(?<![=:])[=:]+(?![=:])>?\s*(?!(?<=:)//)(?:(?i:basic|bearer)\s+)?(?:[\[{(]+(?=["'`]))?
+                        (?:(["'`])((?:\\.|(?!\1)[^\\\n])+)\1 | ["'`]?((?:(?![&,;]["']?[\w.\-]+["']?[=:])\S)+))""", re.VERBOSE)
 _LETTERS = re.compile("[a-z]{3,}")
 _WORD = re.compile(r"\w+")
 _NEAR = 40
 _BUCKETS = 16
+_DOCUMENTS = 256
 
 
 @lru_cache(maxsize=2)
@@ -55,6 +62,17 @@ def _covered(found: str, words: frozenset[str]) -> float:
     return total / len(found)
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every finding in a text, each once and in order."""
+    found = {m.span() for m in _RUN.finditer(text)}
+    for m in _SIGNED_RUN.finditer(text):
+        bare = m[0].strip(".,;!?()")  # punctuation of the sentence around it
+        start = m.start() + m[0].find(bare)
+        found.add((start, start + len(bare)) if len(bare) >= 16 else m.span())
+    found.update(m.span(2 if m[1] else 3) for m in _VALUE.finditer(text))
+    return sorted(found)
+
+
 def features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
     """What the forest sees of the finding ``text[start:end]``."""
     found, before, after = text[start:end], text[max(0, start - _NEAR):start], text[end:end + _NEAR]
@@ -77,15 +95,15 @@ def findings(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
     """``id_col``, ``start``, ``finding``, ``before`` (text ahead of it) and ``features`` of every finding.
 
     ``start`` counts characters from 0.  Null and empty texts have none.
+    Findings are taken from a few documents at a time, so that few are held at once.
     """
     rows = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def scan(batches):
         words = dictionary(vocabulary)
-        for batch in batches:
-            found = [(i, m.start(), m[0], text[max(0, m.start() - _NEAR):m.start()], features(text, *m.span(), words))
-                     for i, text in enumerate(batch.column(1).to_pylist()) for m in _FINDING.finditer(text)
-                     if any(map(str.isdigit, m[0]))]
+        for batch in (whole.slice(at, _DOCUMENTS) for whole in batches for at in range(0, whole.num_rows, _DOCUMENTS)):
+            found = [(i, start, text[start:end], text[max(0, start - _NEAR):start], features(text, start, end, words))
+                     for i, text in enumerate(batch.column(1).to_pylist()) for start, end in spans(text)]
             if found:
                 at, *columns = map(list, zip(*found))
                 yield pa.RecordBatch.from_arrays(
