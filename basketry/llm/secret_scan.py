@@ -14,6 +14,7 @@ import json
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from functools import lru_cache
 
@@ -30,6 +31,7 @@ _SIGNED_RUN = re.compile(r"[^\s\"'`<>=:\x7f-\U0010ffff]{16,}")
 #: What follows = or : (but not the :// of a URL), in quotes or up to white space or the next name with a value.
 _VALUE = re.compile(r"""(?<![=:])[=:]+(?![=:])>?\s*(?!(?<=:)//)(?:(?i:basic|bearer)\s+)?(?:[\[{(]+(?=["'`]))?
                         (?:(["'`])((?:\\.|(?!\1)[^\\\n])+)\1 | ["'`]?((?:(?![&,;]["']?[\w.\-]+["']?[=:])\S)+))""", re.VERBOSE)
+_URL = re.compile(r"://[^\s\"<>]*")
 _LETTERS = re.compile("[a-z]{3,}")
 _WORD = re.compile(r"\w+")
 _NEAR = 40
@@ -73,22 +75,32 @@ def spans(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
-    """What the forest sees of the finding ``text[start:end]``."""
+def in_urls(text: str, found: list[tuple[int, int]]) -> list[bool]:
+    """Whether each finding, in order of their starts, begins behind the scheme of a URL.
+
+    A URL goes on to the next white space, double quote or angle bracket.
+    """
+    urls = [m.span() for m in _URL.finditer(text)]
+    last = (bisect_right(urls, start, key=lambda url: url[0]) - 1 for start, _ in found)
+    return [at >= 0 and start < urls[at][1] for at, (start, _) in zip(last, found)]
+
+
+def features(text: str, start: int, end: int, in_url: bool, words: frozenset[str]) -> list[float]:
+    """What the forest sees of the finding ``text[start:end]``, all of which counts."""
     found, before, after = text[start:end], text[max(0, start - _NEAR):start], text[end:end + _NEAR]
-    kinds = list(map(_kind, found[:256]))
+    kinds = list(map(_kind, found))
     pairs = Counter(zip(kinds, kinds[1:]))
     steps = max(1, len(kinds) - 1)
-    counts = Counter(found[:256])
+    counts = Counter(found)
     entropy = -sum(n / len(kinds) * math.log2(n / len(kinds)) for n in counts.values())
     near = [0.0] * (2 * _BUCKETS)
     for side, around in enumerate((_WORD.findall(before)[-1:], _WORD.findall(after)[:1])):
         for word in around:
             near[side * _BUCKETS + zlib.crc32(word.lower().encode()) % _BUCKETS] = 1.0
-    return [float(len(found)), entropy, _covered(found[:256], words),
+    return [float(len(found)), entropy, _covered(found, words),
             *[pairs[a, b] / steps for a in range(4) for b in range(4)],
             found.count("/") / len(found), float(before.endswith((".", "/", "\\"))), float(after.startswith((".", "/", "\\"))),
-            float("://" in before.rpartition(" ")[2]), float(before.rstrip(" \"'").endswith(("=", ":"))), *near]
+            float(in_url), float(before.rstrip(" \"'").endswith(("=", ":"))), *near]
 
 
 def findings(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,8 +114,9 @@ def findings(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
     def scan(batches):
         words = dictionary(vocabulary)
         for batch in (whole.slice(at, _DOCUMENTS) for whole in batches for at in range(0, whole.num_rows, _DOCUMENTS)):
-            found = [(i, start, text[start:end], text[max(0, start - _NEAR):start], features(text, start, end, words))
-                     for i, text in enumerate(batch.column(1).to_pylist()) for start, end in spans(text)]
+            found = [(i, start, text[start:end], text[max(0, start - _NEAR):start], features(text, start, end, in_url, words))
+                     for i, text in enumerate(batch.column(1).to_pylist()) for places in [spans(text)]
+                     for (start, end), in_url in zip(places, in_urls(text, places))]
             if found:
                 at, *columns = map(list, zip(*found))
                 yield pa.RecordBatch.from_arrays(
