@@ -119,9 +119,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, shard_rows:
     ``vectors`` has a long ``id`` and ``vector``, an array of longs; rows with
     a null in either take no part.  ``is_query`` picks the queries.  Equal
     scores go to the smaller id.  A query never finds rows of its own id.
+    Rows that repeat an id count once, with the smallest of their vectors, and
+    as a query if any of them is one.
     ``shard_rows`` and ``block_rows`` bound what one task holds.
     """
-    whole = saved(vectors.select("id", "vector", is_query.alias("asked")).where("id is not null and vector is not null"))
+    whole = saved(vectors.select("id", "vector", is_query.alias("asked")).where("id is not null and vector is not null")
+                  .groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("asked").alias("asked")))
     rows, asked = whole.agg(F.count(F.lit(1)), F.count_if("asked")).first()
     shards, blocks = 1 + rows // shard_rows, 1 + asked // block_rows
     place = F.xxhash64("id")
