@@ -11,13 +11,12 @@ share of blocked pages lies above a limit, so a few bad pages are not enough.
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Second-level names under which domains are registered in two-letter suffixes (example.co.uk).
-REGISTRY_NAMES = ("ac", "co", "com", "edu", "gov", "net", "org")
+from basketry.llm.suffixes import PUBLIC_SUFFIXES
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -27,13 +26,29 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def registered_domain(host: Column) -> tuple[Column, Column]:
-    """Registered domain and suffix of a host."""
-    labels = F.split(F.regexp_replace(host, ":[0-9]*$", ""), r"\.")
-    two = (F.length(F.element_at(labels, -1)) == 2) & F.try_element_at(labels, F.lit(-2)).isin(*REGISTRY_NAMES)
-    name = F.array_join(labels, ".")
-    suffix = F.when(two, F.substring_index(name, ".", -2)).otherwise(F.substring_index(name, ".", -1))
-    domain = F.when(two, F.substring_index(name, ".", -3)).otherwise(F.substring_index(name, ".", -2))
+def registered_domain(host: Column, suffixes: Collection[str] = PUBLIC_SUFFIXES) -> tuple[Column, Column]:
+    """Registered domain and suffix of a host.
+
+    ``suffixes`` are rules as the Public Suffix List writes them.  The longest
+    that fits holds, exceptions (``!``) come first, and where none fits the
+    last part of the host is its suffix.
+    """
+    name = F.regexp_replace(host, ":[0-9]*$", "")
+    parts = F.size(F.split(name, r"\."))
+
+    def last(n: int) -> Column:
+        return F.substring_index(name, ".", -n)
+
+    suffix, domain = last(1), last(2)
+    plain = [rule for rule in suffixes if rule[0] not in "*!"]
+    for n in range(2, 1 + max((rule.count(".") + 1 for rule in suffixes), default=1)):
+        same = [rule for rule in plain if rule.count(".") == n - 1]
+        above = [rule[2:] for rule in suffixes if rule.startswith("*.") and rule.count(".") == n - 1]
+        fits = last(n).isin(same) | (parts >= n) & last(n - 1).isin(above)
+        suffix, domain = F.when(fits, last(n)).otherwise(suffix), F.when(fits, last(n + 1)).otherwise(domain)
+    for rule in (rule[1:] for rule in suffixes if rule[0] == "!"):
+        n = rule.count(".") + 1
+        suffix, domain = (F.when(last(n) == rule, last(m)).otherwise(c) for m, c in ((n - 1, suffix), (n, domain)))
     return domain, suffix
 
 
@@ -73,14 +88,15 @@ def _strength(counts: DataFrame, child: str, parent: str) -> float:
     return 1 / correlation - 1
 
 
-def host_verdicts(hosts: DataFrame, outcomes: DataFrame, limit: float = 0.5, deviations: float = 1.645) -> DataFrame:
+def host_verdicts(hosts: DataFrame, outcomes: DataFrame, limit: float = 0.5, deviations: float = 1.645,
+                  suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """``host``, ``blocked_share`` (posterior mean), ``lower_bound`` and ``verdict`` of every distinct host.
 
     ``outcomes`` has ``host``, ``pages`` and ``blocked`` (how many of them were
     blocked).  The bound is the mean less ``deviations`` standard deviations
     of the posterior.  Without outcomes every host is allowed.
     """
-    domain, suffix = registered_domain(F.col("host"))
+    domain, suffix = registered_domain(F.col("host"), suffixes)
     levels = {"domain": domain, "suffix": suffix, "everything": F.lit("")}
     counts = outcomes.where("host is not null and pages > 0").groupBy("host").agg(
         F.sum("pages").alias("pages"), F.sum("blocked").alias("blocked")).withColumns(levels)
@@ -99,7 +115,8 @@ def host_verdicts(hosts: DataFrame, outcomes: DataFrame, limit: float = 0.5, dev
                         F.when(low > limit, "block").otherwise("allow").alias("verdict"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
+               suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_share``.
 
     Pages that a rule decides are the labelled outcomes from which the other
@@ -111,7 +128,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     ruled = split.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
     outcomes = ruled.where("match is not null").groupBy("host").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("match.verdict") == "block").alias("blocked"))
-    judged = host_verdicts(split, outcomes)
+    judged = host_verdicts(split, outcomes, suffixes=suffixes)
     return ruled.join(judged.withColumnRenamed("verdict", "learned"), "host", "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("match.rule").alias("rule"),
         F.coalesce("match.verdict", "learned").alias("verdict"), "blocked_share")
