@@ -1,6 +1,6 @@
 """Dealing documents to shards by vector bin packing.
 
-A shard should get its part of the bytes, of the words and of the rows at
+A shard should get its part of the bytes, of the tokens and of the rows at
 once.  Groups of equal texts are the things to place.  Groups too small to
 matter alone are gathered by hash into a fixed number of bundles; each larger
 one is an item of its own.  Items go from the largest to the smallest to the
@@ -20,7 +20,7 @@ from basketry.llm.ranking import number_in_groups
 from basketry.llm.tables import saved
 from basketry.llm.words import word_count
 
-MEASURES = ("size", "words", "rows")
+MEASURES = ("size", "tokens", "rows")
 
 
 def pack(items: np.ndarray, shards: int) -> np.ndarray:
@@ -35,18 +35,22 @@ def pack(items: np.ndarray, shards: int) -> np.ndarray:
 
 
 def assign_shards(docs: DataFrame, shards: int, bundles: int = 4096,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", tokens_col: str | None = None) -> DataFrame:
     """One row per document: id, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot``.
 
     Equal texts share a shard, unless their group alone is more than a shard's
     part of some measure; such a group is split by id.  ``slot`` numbers a
     shard's rows from 0 without gaps.  Null texts count as empty; rows without
-    an id are placed like any other.
+    an id are placed like any other.  ``tokens_col`` has the number of tokens of
+    each text, such as ``n_tokens`` of ``bpe.encode_documents``; nulls count as 0.
+    Without it words between white space stand for tokens, which suits only
+    languages that put spaces between words.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    tokens = word_count(text) if tokens_col is None else F.coalesce(F.col(tokens_col), F.lit(0)).cast("long")
     rows = saved(docs.select(F.col(id_col).alias("id"), digest(text).alias("digest"), F.crc32(text).alias("text_crc32"),
-                             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), word_count(text).alias("words")))
-    sums = [F.sum("size").alias("size"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows")]
+                             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), tokens.alias("tokens")))
+    sums = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
     total = rows.agg(*sums).first()
     share = F.greatest(*[F.col(m) / F.lit(float(total[m] or 1)) for m in MEASURES])
     # At most 3 x bundles groups can hold more than 1 / bundles of a measure.

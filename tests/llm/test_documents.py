@@ -140,6 +140,14 @@ def test_shards_are_even_and_slots_gapless(docs, texts):
     assert len({home[i * 3 + 1] for i, t in enumerate(texts) if t == texts[0]}) == 1
 
 
+def test_shards_are_even_in_given_tokens(spark):
+    rows = [(i, f"{i:03d}" * 20, 1 + 99 * (i % 7 == 0)) for i in range(280)]  # texts of one word and equal length
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens long")
+    dealt = sharding.assign_shards(docs, 4, tokens_col="n_tokens").collect()
+    loads = np.bincount([r.shard for r in dealt], [rows[r.doc_id][2] for r in dealt], 4)
+    assert abs(loads / loads.mean() - 1).max() < 0.05
+
+
 def test_packing_balances_all_measures():
     items = np.random.default_rng(3).lognormal(0, 1, (3000, 3))
     placed = sharding.pack(items, 8)
