@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, exact_dedup, host_reputation, mixing, quality, sharding, simhash, vector_search
+from basketry.llm import (
+    bpe, collocations, exact_dedup, host_reputation, language, mixing, quality, sharding, simhash, vector_codes, vector_search,
+)
 from basketry.llm.tables import read
 
 SHINGLE_WORDS, MAX_BITS = 3, 2
@@ -70,3 +72,24 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by its host's reputation."""
     return host_reputation.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents outside the held-out fold."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", quality.in_fold("doc_id", 4, 2).alias("held_out"))
+    model = language.fit_languages(docs.where("not held_out"))
+    return language.identify_languages(docs.drop("lang"), model)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in each language of the documents."""
+    return collocations.collocations(read(spark, data_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 bytes, with the squared error of its code and of all codes of its label."""
+    table = read(spark, data_dir, "embeddings")
+    vectors = table.select(F.col("vec_id").alias("id"), "label", vector_search.integer_vectors(F.col("embedding"), 256).alias("vector"))
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    return coded.select(F.col("id").alias("vec_id"), "label", "code", "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
