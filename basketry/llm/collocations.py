@@ -1,12 +1,12 @@
 """Phrases whose words stand together more often than their parts would by chance.
 
-Frequent phrases are found in two passes.  The first deals the text over a few
-shards and counts every phrase of each shard by a 64-bit hash.  A phrase that
-occurs ``least`` times in all occurs at least ``least / SHARDS`` times in one of
-them, so the union of what passes that lowered support leaves out no frequent
-phrase.  The second pass counts the words of that union over all texts,
-exactly.  Only hashes are shuffled for the many rare phrases, and only what may
-be frequent is ever written out.
+The text is first dealt over a few shards, and every phrase of each shard is
+counted by a 64-bit hash.  A phrase that occurs ``least`` times in all occurs at
+least ``least / SHARDS`` times in one of them, so the union of what passes that
+lowered support leaves out no frequent phrase.  Pairs of words go first; three
+words can only be frequent where both their pairs are.  A last pass counts the
+phrases of the union over all texts, exactly.  Only hashes are shuffled for the
+many rare phrases, and only what may be frequent is ever written out.
 
 Tasks number the words of a block of text and count pairs and triples of
 numbers, so a passage that is repeated within a block is one row.
@@ -31,7 +31,7 @@ SHARDS = 3
 #: The union of the shards' phrases is kept in so many bits; where phrases share a bit, more are counted, never fewer.
 FILTER_BITS = 1 << 27
 UNKNOWN = "und"
-_BLOCK_BYTES = 1 << 24
+_BLOCK_BYTES = 1 << 22
 _BREAKS = b".,;:!?\n\v\f\r"
 _KIND = np.zeros(256, np.uint8)  # 0 belongs to a word, 1 parts words, 2 parts pieces
 _KIND[[0x20, 0x09]] = 1
@@ -61,9 +61,13 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list
 
 
 class Phrases:
-    """The words of a block of texts, and how often each phrase of one to three words occurs per language."""
+    """The words of a block of texts, and how often each phrase of up to ``longest`` words occurs per language.
 
-    def __init__(self, languages: list[str], texts: list[bytes]):
+    With ``known``, bits that :meth:`among` looks up, phrases of more than two
+    words count only where those within them are known.
+    """
+
+    def __init__(self, languages: list[str], texts: list[bytes], longest: int = 3, known: np.ndarray | None = None):
         data = np.frombuffer(b"\n".join(texts).lower(), np.uint8)  # lower() changes only A-Z in bytes
         kind = _KIND[data]
         inside = kind == 0
@@ -79,10 +83,11 @@ class Phrases:
         language = codes[np.searchsorted(starts, first, side="right") - 1]
         self.counts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # language, words and count of each phrase, by length
         number, at = pd.factorize(language * max(len(self.words), 1) + word)[0], np.arange(len(word))
-        for length in (1, 2, 3):
+        stands = np.append(np.ones(len(word), bool), False)  # where a phrase of the length before stands
+        for length in range(1, longest + 1):
             if length > 1:
-                whole = at + length - 1 < len(word)
-                at, number = at[whole], number[whole]
+                longer = stands[at + 1]
+                at, number = at[longer], number[longer]
                 together = piece[at] == piece[at + length - 1]
                 at, number = at[together], number[together]
                 number = pd.factorize(number * len(self.words) + word[at + length - 1])[0]
@@ -90,6 +95,12 @@ class Phrases:
             sample = np.zeros(len(count), np.int64)
             sample[number] = at  # any place at which the phrase stands
             self.counts.append((language[sample], word[sample[:, None] + np.arange(length)], count))
+            if 1 < length < longest:
+                if known is not None:
+                    kept = self.among(known, length)[number]
+                    at, number = at[kept], number[kept]
+                stands[:] = False
+                stands[at] = True
 
     def hashes(self, length: int) -> np.ndarray:
         """64-bit hashes of the phrases of a length, with their language."""
@@ -103,26 +114,34 @@ class Phrases:
         return mixed
 
 
-def _may_be_frequent(texts: DataFrame, least: int, shards: int, bits: int) -> np.ndarray:
-    """One bit for each hash of a phrase that a shard has often enough."""
+    def among(self, known: np.ndarray, length: int) -> np.ndarray:
+        """Which phrases of a length have their bit set in ``known``."""
+        bit = ((self.hashes(length).view(np.int64) >> 2) % (len(known) * 64)).astype(np.uint64)
+        return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _may_be_frequent(texts: DataFrame, length: int, known: np.ndarray, least: int, shards: int) -> np.ndarray:
+    """``known`` with the bits of the phrases of a length that a shard has often enough."""
+    held, bits = texts.sparkSession.sparkContext.broadcast(known), len(known) * 64
+
     def mine(batches):
         shard = TaskContext.get().partitionId() % shards
         for block in _blocks(batches):
-            found = Phrases(*block)
-            for length in (2, 3):
-                hashes = (found.hashes(length) >> np.uint64(2) << np.uint64(2)) | np.uint64(shard)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(found.counts[length - 1][2])], ["hash", "times"])
+            found = Phrases(*block, length, held.value)
+            hashes = (found.hashes(length) >> np.uint64(2) << np.uint64(2)) | np.uint64(shard)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(found.counts[length - 1][2])], ["hash", "times"])
 
     if not 0 < shards <= 4:
         raise ValueError("the shard takes two bits of a hash, so there are 1 to 4")
-    local = texts.mapInArrow(mine, "hash long, times long").groupBy("hash").agg(F.sum("times").alias("times"))
+    # Blocks have counted their own phrases, and few hashes repeat between them: they are dealt out as they are.
+    local = texts.mapInArrow(mine, "hash long, times long").repartition("hash").groupBy("hash").agg(F.sum("times").alias("times"))
     bit = F.pmod(F.shiftright("hash", 2), F.lit(bits))
     # A row holds 64 bits, so their number is bounded by the filter alone.
     rows = (local.where(F.col("times") >= -(-least // shards)).groupBy(F.shiftright(bit, 6).alias("at"))
             .agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(shiftright(hash, 2), 64) as int))")).alias("set")).toArrow())
-    found = np.zeros(bits // 64, np.int64)
-    found[rows["at"].to_numpy()] = rows["set"].to_numpy()
-    return found.view(np.uint64)
+    found = known.copy()
+    found[rows["at"].to_numpy()] |= rows["set"].to_numpy().view(np.uint64)
+    return found
 
 
 def phrase_counts(texts: DataFrame, least: int, shards: int = SHARDS, bits: int = FILTER_BITS) -> DataFrame:
@@ -130,18 +149,20 @@ def phrase_counts(texts: DataFrame, least: int, shards: int = SHARDS, bits: int
 
     ``texts`` has ``lang`` and ``text``, neither null.
     """
-    held = texts.sparkSession.sparkContext.broadcast(_may_be_frequent(texts, least, shards, bits))
+    known = np.zeros(bits // 64, np.uint64)
+    for length in (2, 3):
+        known = _may_be_frequent(texts, length, known, least, shards)
+    held = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches):
         for block in _blocks(batches):
-            found = Phrases(*block)
-            for length, (language, words, times) in enumerate(found.counts, 1):
+            found = Phrases(*block, known=held.value)
+            words = pa.array(found.words, pa.binary())
+            for length, (language, places, times) in enumerate(found.counts, 1):
                 if length > 1:
-                    bit = ((found.hashes(length).view(np.int64) >> 2) % bits).astype(np.uint64)
-                    kept = (held.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
-                    language, words, times = language[kept], words[kept], times[kept]
-                known = pa.array(found.words, pa.binary())
-                columns = [known.take(pa.array(words[:, k])).cast(pa.string()) for k in range(length)]
+                    kept = found.among(held.value, length)
+                    language, places, times = language[kept], places[kept], times[kept]
+                columns = [words.take(pa.array(places[:, k])).cast(pa.string()) for k in range(length)]
                 phrase = pc.binary_join_element_wise(*columns, " ") if length > 1 else columns[0]
                 yield pa.RecordBatch.from_arrays([pa.array(found.languages, pa.string()).take(pa.array(language)), phrase,
                                                   pa.array(np.full(len(times), length, np.int32)), pa.array(times)], ["lang", "phrase", "words", "times"])
