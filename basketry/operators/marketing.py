@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.ranking import broadcast_if_small, running_total
+
 # Playbook names by words of a cluster description; the first match wins.
 PLAYBOOK_RULES = [
     (("Recent", "High"), "High-Value Active Customers"),
@@ -138,6 +140,20 @@ def campaign_plan(roi: DataFrame, playbooks: DataFrame) -> DataFrame:
         F.row_number().over(w).cast("int").alias("Rank"))
 
 
+def campaign_targets(roi: DataFrame, scored: DataFrame) -> DataFrame:
+    """The customers that each campaign contacts: as many of each target cluster as it reaches.
+
+    ``scored`` is ``rfm_segments`` carrying ``Cluster``.  The best go first:
+    highest RFM score, then latest purchase, then smallest id.  That order is
+    the same for all campaigns, so each cluster is ranked once.
+    """
+    order = [F.col("RFM_Score").desc(), F.col("Recency"), F.col("CustomerID")]
+    placed = running_total(scored.select("CustomerID", "Cluster", "RFM_Score", "Recency").where("Cluster is not null"), ["Cluster"], order, "Position")
+    wanted = broadcast_if_small(roi.where("Reach > 0").select("CampaignID", "Cluster", "Reach"))
+    return placed.join(wanted, "Cluster").where(F.col("Position") <= F.col("Reach")).select(
+        "CampaignID", "CustomerID", "Cluster", F.col("Position").cast("int").alias("Position"))
+
+
 def probability_level(p: Column) -> Column:
     """Low below 0.3, Moderate below 0.7, otherwise High."""
     return (F.when(p.isNull(), F.lit(None)).when(p < LOW_PROBABILITY, "Low")

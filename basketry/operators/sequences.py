@@ -32,15 +32,16 @@ def time_bucket(ts: str = "InvoiceDate") -> F.Column:
 def neighbours(df: DataFrame, prev: list[str], nxt: list[str], key: str = "CustomerID",
                order: str = "InvoiceDate", bucket: F.Column | None = None) -> DataFrame:
     """Adds, per row, the previous row's ``prev`` columns and the next row's
-    ``nxt`` columns within its key in ``order``, plus the key's row count.
+    ``nxt`` columns within its key in ``order``, plus the key's row count and
+    the row's own number.
 
     A key's rows are split by ``bucket`` (a month by default), so even an
     account holding a large share of all rows is spread over many window
     tasks.  The rows at the edge of a bucket take their neighbour from a
     small per-(key, bucket) summary: the last row of the previous bucket
     and the first row of the next one.  Columns: the input's, then
-    ``Prev<col>`` for each ``prev``, ``Next<col>`` for each ``nxt`` and
-    ``KeyCount``.
+    ``Prev<col>`` for each ``prev``, ``Next<col>`` for each ``nxt``,
+    ``KeyCount`` and ``KeyNumber``, which starts at 1.
     """
     bucket = time_bucket(order) if bucket is None else bucket
     # Both the windowed rows and the bucket summary are made from these rows.
@@ -63,6 +64,7 @@ def neighbours(df: DataFrame, prev: list[str], nxt: list[str], key: str = "Custo
         F.lag("__last").over(wb).alias("__prev_last"),
         F.lead("__first").over(wb).alias("__next_first"),
         F.sum("__cnt").over(Window.partitionBy(key)).alias("KeyCount"),
+        (F.sum("__cnt").over(wb) - F.col("__cnt")).alias("__before"),
     )
     joined = inner.join(summary, [key, "__b"])
     first, last = F.col("__pos") == 1, F.col("__pos") == F.col("__n")
@@ -72,7 +74,7 @@ def neighbours(df: DataFrame, prev: list[str], nxt: list[str], key: str = "Custo
           for c in prev],
         *[F.when(last, F.col("__next_first")[c]).otherwise(F.col(f"__q_{c}")).alias(f"Next{c}")
           for c in nxt],
-        "KeyCount",
+        "KeyCount", (F.col("__before") + F.col("__pos")).alias("KeyNumber"),
     )
 
 
@@ -93,11 +95,12 @@ def purchase_events(sales: DataFrame) -> DataFrame:
     )
 
 
-def purchase_table(events: DataFrame, horizon: int = REPURCHASE_HORIZON_DAYS) -> DataFrame:
+def purchase_table(events: DataFrame, horizon: int = REPURCHASE_HORIZON_DAYS, hindsight: bool = True) -> DataFrame:
     """Events with previous-purchase features and the repurchase label.
 
     Each customer's first event is dropped (it has no previous purchase).
-    PurchaseCount counts all of the customer's events, the first included.
+    PurchaseCount counts all of the customer's events, the first included;
+    without ``hindsight``, only those up to the row's own.
     The last event gets 999 days until the next purchase and label 0.
     """
     seq = neighbours(events.select(*EVENT_COLUMNS),
@@ -112,7 +115,7 @@ def purchase_table(events: DataFrame, horizon: int = REPURCHASE_HORIZON_DAYS) ->
         F.col("PrevQuantity"),
         F.col("PrevTotalPrice"),
         F.col("PrevStockCode").alias("PrevUniqueProducts"),
-        F.col("KeyCount").alias("PurchaseCount"),
+        F.col("KeyCount" if hindsight else "KeyNumber").alias("PurchaseCount"),
         F.col("NextInvoiceDate").alias("NextPurchaseDate"),
         until.alias("DaysUntilNextPurchase"),
         (until <= horizon).cast("int").alias("WillPurchaseNextMonth"),
@@ -131,10 +134,30 @@ def value_table(table: DataFrame) -> DataFrame:
     """
     kept = table.where(F.col("DaysUntilNextPurchase") < NO_NEXT_PURCHASE)
     ahead = neighbours(kept, prev=[], nxt=["TotalPrice"])
-    return (ahead.withColumnRenamed("NextTotalPrice", "NextPurchaseValue").drop("KeyCount")
+    return (ahead.withColumnRenamed("NextTotalPrice", "NextPurchaseValue").drop("KeyCount", "KeyNumber")
             .where(F.col("NextPurchaseValue").isNotNull()))
 
 
+def repurchase_survival(events: DataFrame) -> DataFrame:
+    """How long customers stay away after their first, second and every later purchase.
+
+    The gap after a customer's last purchase is unfinished and has lasted
+    until the latest of all.  It counts among the gaps at risk for as long as
+    it is known to have lasted (the Kaplan-Meier estimate).
+    """
+    latest = events.select(F.max("InvoiceDate")).scalar()
+    gaps = neighbours(events.select("CustomerID", "InvoiceDate"), prev=[], nxt=["InvoiceDate"]).select(
+        F.col("KeyNumber").alias("PurchaseNumber"), F.col("NextInvoiceDate").isNotNull().alias("Ended"),
+        elapsed_days(F.col("InvoiceDate"), F.coalesce("NextInvoiceDate", latest)).alias("Days"))
+    # From here on there is one row per number and length.
+    counts = gaps.groupBy("PurchaseNumber", "Days").agg(F.count(F.lit(1)).alias("Gaps"), F.count_if("Ended").alias("Returned"))
+    longer = Window.partitionBy("PurchaseNumber").orderBy(F.desc("Days"))
+    shorter = Window.partitionBy("PurchaseNumber").orderBy("Days")
+    return (counts.withColumn("AtRisk", F.sum("Gaps").over(longer)).where("Returned > 0")
+            .withColumn("StillAway", F.product(1 - F.col("Returned") / F.col("AtRisk")).over(shorter))
+            .select("PurchaseNumber", "Days", "AtRisk", "Returned", "StillAway"))
+
+
 def repurchase_rate_by_segment(table: DataFrame, rfm: DataFrame) -> DataFrame:
     """Share of events followed by a purchase within the horizon, per segment.
 
@@ -152,3 +175,31 @@ def repurchase_rate_by_segment(table: DataFrame, rfm: DataFrame) -> DataFrame:
         (F.sum("Repurchases") / F.sum("Events")).alias("Rate"),
         F.count(F.lit(1)).alias("Customers"),
     )
+
+
+def request_outcomes(requests: DataFrame, events: DataFrame, horizon: int = REPURCHASE_HORIZON_DAYS) -> DataFrame:
+    """What each customer bought in the ``horizon`` completed days after a scoring request.
+
+    Null for requests without a customer, and for those whose time isn't over
+    yet at the latest event.  Events are summed by day first; only the days on
+    which a request's time begins and ends are looked at event by event.
+    """
+    latest = events.select(F.max("InvoiceDate")).scalar()
+    end = F.col("RequestedAt") + F.make_dt_interval(F.lit(horizon + 1))
+    known = requests.select("RequestID", "CustomerID", "RequestedAt", end.alias("EndsAt"))
+    settled = F.col("CustomerID").isNotNull() & (F.col("EndsAt") <= latest)
+    day = F.to_date("InvoiceDate")
+    days = known.where(settled).withColumn("Day", F.explode(F.sequence(F.to_date("RequestedAt"), F.to_date("EndsAt"))))
+    edge = F.col("Day").isin(F.to_date("RequestedAt"), F.to_date("EndsAt"))
+    first = F.struct("InvoiceDate", "TotalPrice")
+    single = events.select("CustomerID", day.alias("Day"), "InvoiceDate", first.alias("First"), F.lit(1).cast("long").alias("Purchases"), F.col("TotalPrice").alias("Revenue"))
+    daily = single.groupBy("CustomerID", "Day").agg(F.min("First").alias("First"), F.sum("Purchases").alias("Purchases"), F.sum("Revenue").alias("Revenue"))
+    columns = ["RequestID", "First", "Purchases", "Revenue"]
+    inside = (F.col("InvoiceDate") > F.col("RequestedAt")) & (F.col("InvoiceDate") < F.col("EndsAt"))
+    found = days.where(~edge).join(daily, ["CustomerID", "Day"]).select(columns).union(
+        days.where(edge).join(single, ["CustomerID", "Day"]).where(inside).select(columns))
+    sums = found.groupBy("RequestID").agg(F.min("First").alias("First"), F.sum("Purchases").alias("Purchases"), F.sum("Revenue").alias("Revenue"))
+    return known.join(sums, "RequestID", "left").select(
+        "RequestID", F.when(settled, F.col("Purchases").isNotNull().cast("int")).alias("Purchased"),
+        F.when(settled, F.coalesce("Purchases", F.lit(0))).alias("Purchases"), F.col("First.TotalPrice").alias("NextPurchaseValue"),
+        F.when(settled, F.coalesce("Revenue", F.lit(0.0))).alias("Revenue"))

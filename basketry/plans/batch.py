@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cleaning, customers, rfm, sequences, trends
 from basketry.session import saved
-from basketry.sources import read_invoice_lines
+from basketry.sources import read_invoice_lines, read_scoring_requests
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +130,18 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock codes bought together more often than chance, per country."""
     return trends.product_affinity(sales(spark, data_dir))
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers moving between RFM segments from month to month."""
+    return rfm.segment_migration(sales(spark, data_dir))
+
+
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay away after each of their purchases."""
+    return sequences.repurchase_survival(saved(purchase_events(spark, data_dir)))
+
+
+def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the customers of scoring requests bought in the 30 days after them."""
+    return sequences.request_outcomes(read_scoring_requests(spark, data_dir), saved(purchase_events(spark, data_dir)))

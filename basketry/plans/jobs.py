@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.models import store
-from basketry.operators import cleaning, clustering, prediction as models
+from basketry.operators import cleaning, clustering, lifetime, prediction as models, recommendations, sequences
 from basketry.plans import batch, prediction, segmentation
-from basketry.session import work_dir
+from basketry.session import saved, work_dir
 from basketry.sources import read_invoice_lines
 from basketry.sources.tables import write_table
 
@@ -83,3 +83,44 @@ def purchase_value_model(spark: SparkSession, data_dir: str, out_dir: str | None
     scored = stored(prediction.purchase_value_model(spark, data_dir), "value_predictions", out_dir)
     stored(models.regression_mae(scored, "NextPurchaseValue", "PredictedValue"), "value_metrics", out_dir)
     return scored
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each product's most similar ones, and ten products for every customer to buy next."""
+    out_dir = out_dir or work_dir(spark, "recommendations")
+    bought, products = recommendations.purchased_products(batch.sales(spark, data_dir))
+    similar = saved(recommendations.product_similarities(bought, products))
+    nearest = recommendations.nearest_products(similar)
+    names = [products.select(F.col("Product").alias(c), F.col("StockCode").alias(name)) for c, name in (("Product", "StockCode"), ("Similar", "SimilarCode"))]
+    stored(nearest.join(names[0], "Product").join(names[1], "Similar"), "product_similarities", out_dir)
+    nearest = spark.read.parquet(f"{out_dir}/product_similarities").select("Product", "Similar", "Similarity")
+    return stored(recommendations.recommend(bought, products, similar, nearest), "recommendations", out_dir)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the fitted purchase model, and what each customer will probably spend in the coming year."""
+    out_dir = out_dir or work_dir(spark, "lifetime_value")
+    histories = saved(lifetime.purchase_histories(saved(batch.purchase_events(spark, data_dir))))
+    model = lifetime.fit_purchase_model(histories)
+    stored(spark.createDataFrame([tuple(model)], ", ".join(f"{name} double" for name in model._fields)), "purchase_model", out_dir)
+    return stored(lifetime.customer_values(histories, model), "customer_values", out_dir)
+
+
+def repurchase_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 90) -> DataFrame:
+    """Store the scores and metrics of a model that knows only what was known ``days`` before the latest sale.
+
+    It learns from purchases whose 30 days were over by then, and is tested
+    on later ones whose 30 days are over by now.
+    """
+    events = saved(batch.purchase_events(spark, data_dir))
+    table = saved(sequences.purchase_table(events, hindsight=False))
+    snapshot = events.select(F.max("InvoiceDate")).scalar()
+    cutoff = snapshot - F.make_dt_interval(F.lit(days))
+    settled = F.col("InvoiceDate") + F.make_dt_interval(F.lit(sequences.REPURCHASE_HORIZON_DAYS + 1))
+    model = models.fit_repurchase_model(table.where(settled <= cutoff))
+    scored = models.score_probability(table.where((F.col("InvoiceDate") >= cutoff) & (settled <= snapshot)), model)
+    out_dir = out_dir or work_dir(spark, "repurchase_backtest")
+    rows = stored(scored.select("CustomerID", "InvoiceDate", "WillPurchaseNextMonth", "Probability",
+                                (F.col("Probability") > 0.5).cast("int").alias("Prediction")), "backtest_predictions", out_dir)
+    stored(models.classification_metrics(rows, "WillPurchaseNextMonth", "Prediction"), "backtest_metrics", out_dir)
+    return rows

@@ -315,3 +315,65 @@ p AS (SELECT a.Country, a.StockCode AS StockCodeA, b.StockCode AS StockCodeB, co
 SELECT p.*, x.k AS InvoicesA, y.k AS InvoicesB, Together * N / (x.k * y.k) AS Lift
 FROM p JOIN n USING (Country) JOIN c x ON x.Country = p.Country AND x.StockCode = StockCodeA
 JOIN c y ON y.Country = p.Country AND y.StockCode = StockCodeB WHERE Together * N > x.k * y.k"""
+
+# Segments as of every month's end, each month scored by its own quartiles.
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH sales AS (SELECT *, Year * 12 + Month - 1 AS M FROM ({CLEAN_INVOICE_LINES_SQL})),
+months AS (SELECT unnest(generate_series((SELECT min(M) FROM sales), (SELECT max(M) FROM sales))) AS S),
+seen AS (SELECT months.S, sales.* FROM sales JOIN months ON sales.M <= months.S),
+ends AS (SELECT S, max(InvoiceDate) AS Latest FROM seen GROUP BY S),
+f AS (
+  SELECT S, CustomerID, date_sub('day', max(InvoiceDate), any_value(Latest)) AS R,
+         count(DISTINCT InvoiceNo) AS F, sum(TotalPrice) AS V
+  FROM seen JOIN ends USING (S) GROUP BY S, CustomerID),
+q AS (
+  SELECT S, quantile_cont(CAST(R AS DOUBLE), [0, 0.25, 0.5, 0.75, 1]) AS r,
+         quantile_cont(CAST(F AS DOUBLE), [0, 0.25, 0.5, 0.75, 1]) AS f,
+         quantile_cont(V, [0, 0.25, 0.5, 0.75, 1]) AS v
+  FROM f GROUP BY S),
+scores AS (
+  SELECT f.S, f.CustomerID,
+    CASE WHEN len(list_distinct(q.r)) = 5 THEN 4 - (f.R > q.r[2])::INT - (f.R > q.r[3])::INT - (f.R > q.r[4])::INT
+         ELSE 4 - (f.R > q.r[3] / 2)::INT - (f.R > q.r[3])::INT - (f.R > 2 * q.r[3])::INT END
+    + CASE WHEN len(list_distinct(q.f)) = 5 THEN 1 + (f.F > q.f[2])::INT + (f.F > q.f[3])::INT + (f.F > q.f[4])::INT
+           WHEN f.F > 2 * q.f[3] THEN 4 WHEN f.F > q.f[3] THEN 3 WHEN f.F > 1 THEN 2 ELSE 1 END
+    + CASE WHEN len(list_distinct(q.v)) = 5 THEN 1 + (f.V > q.v[2])::INT + (f.V > q.v[3])::INT + (f.V > q.v[4])::INT
+           WHEN f.V > 2 * q.v[3] THEN 4 WHEN f.V > q.v[3] THEN 3 WHEN f.V > 0 THEN 2 ELSE 1 END AS Score
+  FROM f JOIN q USING (S)),
+named AS (
+  SELECT *, CASE WHEN Score >= 9 THEN 'Champions' WHEN Score >= 7 THEN 'Loyal Customers'
+                 WHEN Score >= 5 THEN 'Potential Loyalists' ELSE 'At Risk' END AS Segment FROM scores)
+SELECT CAST(b.S // 12 AS INTEGER) AS Year, CAST(b.S % 12 + 1 AS INTEGER) AS Month,
+       a.Segment AS FromSegment, b.Segment AS ToSegment, count(*) AS Customers
+FROM named a JOIN named b ON a.CustomerID = b.CustomerID AND b.S = a.S + 1
+GROUP BY ALL
+"""
+
+REPURCHASE_SURVIVAL_SQL = f"""
+WITH ev AS ({PURCHASE_EVENTS_SQL}),
+gaps AS (
+  SELECT row_number() OVER w AS N, lead(InvoiceDate) OVER w IS NOT NULL AS Ended,
+         date_sub('day', InvoiceDate, coalesce(lead(InvoiceDate) OVER w, (SELECT max(InvoiceDate) FROM ev))) AS Days
+  FROM ev WINDOW w AS (PARTITION BY CustomerID ORDER BY InvoiceDate)),
+lengths AS (SELECT N, Days, count(*) AS Returned FROM gaps WHERE Ended GROUP BY N, Days),
+risk AS (
+  SELECT l.N, l.Days, l.Returned, count(*) AS AtRisk
+  FROM lengths l JOIN gaps g ON g.N = l.N AND g.Days >= l.Days GROUP BY l.N, l.Days, l.Returned)
+SELECT a.N AS PurchaseNumber, a.Days, a.AtRisk, a.Returned, product(1 - b.Returned / b.AtRisk) AS StillAway
+FROM risk a JOIN risk b ON a.N = b.N AND b.Days <= a.Days
+GROUP BY a.N, a.Days, a.AtRisk, a.Returned
+"""
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH ev AS ({PURCHASE_EVENTS_SQL}),
+latest AS (SELECT max(InvoiceDate) AS Latest FROM ev),
+found AS (
+  SELECT r.RequestID, count(*) AS n, min_by(e.TotalPrice, e.InvoiceDate) AS nxt, sum(e.TotalPrice) AS revenue
+  FROM scoring_requests r JOIN ev e ON e.CustomerID = r.CustomerID AND e.InvoiceDate > r.RequestedAt
+   AND e.InvoiceDate < r.RequestedAt + INTERVAL 31 DAY GROUP BY r.RequestID),
+s AS (SELECT *, CustomerID IS NOT NULL AND RequestedAt + INTERVAL 31 DAY <= Latest AS Settled FROM scoring_requests, latest)
+SELECT RequestID, CASE WHEN Settled THEN CAST(n IS NOT NULL AS INTEGER) END AS Purchased,
+       CASE WHEN Settled THEN coalesce(n, 0) END AS Purchases, CASE WHEN Settled THEN nxt END AS NextPurchaseValue,
+       CASE WHEN Settled THEN coalesce(revenue, 0) END AS Revenue
+FROM s LEFT JOIN found USING (RequestID)
+"""
