@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketry import schemas
 from basketry.models import store
 from basketry.operators import cleaning, clustering, lifetime, prediction as models, recommendations, sequences
-from basketry.plans import batch, prediction, segmentation
+from basketry.plans import batch, exports, prediction, segmentation
 from basketry.session import saved, work_dir
 from basketry.sources import read_invoice_lines
 from basketry.sources.tables import write_table
@@ -52,6 +52,11 @@ def purchase_table(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return stored(batch.purchase_table(spark, data_dir), "purchase_table", out_dir)
 
 
+def quarantine_export_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the export lines that can't be parsed, with the reason."""
+    return stored(exports.quarantine_export_rows(spark, data_dir), "quarantine", out_dir)
+
+
 def kmeans_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the clustering model, and the customers as that model labels them."""
     out_dir = out_dir or work_dir(spark, "segmentation")

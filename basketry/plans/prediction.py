@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.calendar import decode_day_name, decode_month_name, weekend_flag
 from basketry.models import store
-from basketry.operators import marketing, prediction, rfm, sequences
+from basketry.operators import clustering, marketing, prediction, rfm, sequences
 from basketry.plans import batch
 from basketry.session import saved, work_dir
 from basketry.sources import read_scoring_requests
@@ -146,20 +146,32 @@ def score_purchase_requests(spark: SparkSession, data_dir: str, model_dir: str |
     return score_requests(read_scoring_requests(spark, data_dir), forest, boost)
 
 
+def labels_alike(clustered: DataFrame, model) -> bool:
+    """Whether a clustering model gives every customer the ``Cluster`` it has."""
+    again = clustering.assign_clusters(clustered.drop("Cluster"), model).select("CustomerID", F.col("Cluster").alias("Again"))
+    return clustered.join(again, "CustomerID", "left").where(~F.col("Cluster").eqNullSafe(F.col("Again"))).isEmpty()
+
+
 def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all three models, reload them in a new session, compare scores."""
+    """Save all three models, reload them in a new session, compare scores.
+
+    ``Same`` is false on every row if the reloaded clustering model puts any
+    customer into another cluster.
+    """
     from basketry.plans import segmentation
 
     model_dir = work_dir(spark, "model_store")
     save_prediction_models(spark, data_dir, model_dir)
     store.save_model(segmentation.clustering_model(spark, data_dir), model_dir, CLUSTERING_MODEL)
+    segmentation.kmeans_segmentation(spark, data_dir).write.parquet(f"{model_dir}/clustered_customers")
     m = trained(spark, data_dir)
     requests = read_scoring_requests(spark, data_dir)
     before = score_requests(requests, m["forest"], m["boost"])
     fresh = spark.newSession()
     after = score_requests(read_scoring_requests(fresh, data_dir),
-                           store.load_model(model_dir, REPURCHASE_MODEL),
-                           store.load_model(model_dir, VALUE_MODEL))
+                           store.load_model(model_dir, REPURCHASE_MODEL, fresh),
+                           store.load_model(model_dir, VALUE_MODEL, fresh))
+    alike = labels_alike(fresh.read.parquet(f"{model_dir}/clustered_customers"), store.load_model(model_dir, CLUSTERING_MODEL, fresh))
     b = before.select("RequestID", F.col("Probability").alias("ProbabilityBefore"),
                       F.col("PredictedValue").alias("ValueBefore"))
     a = after.select("RequestID", F.col("Probability").alias("ProbabilityAfter"),
@@ -168,7 +180,7 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     same = (F.col("ProbabilityBefore").eqNullSafe(F.col("ProbabilityAfter"))
             & F.col("ValueBefore").eqNullSafe(F.col("ValueAfter")))
     return joined.select("RequestID", "ProbabilityBefore", "ProbabilityAfter",
-                         "ValueBefore", "ValueAfter", same.alias("Same"))
+                         "ValueBefore", "ValueAfter", (same & F.lit(alike)).alias("Same"))
 
 
 def segment_expected_value(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

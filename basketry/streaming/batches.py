@@ -5,11 +5,9 @@ batch is replayed after a failure it replaces its own earlier attempt and
 nothing is counted twice.  Readers see the folder as one table with a
 ``batch_id`` column.
 
-Outputs that change earlier results are folded as they are stored: batch n
-(from 1) takes in the batches before it back to n less the largest power of
-two that divides n.  Half the batches thus write their own rows only, a row is
-rewritten a logarithmic number of times, and the current state is the fold of
-a logarithmic number of batches.
+Outputs that change earlier results store each batch's changes and are put
+together when they are read.  :func:`summarize` writes the current state as one
+table; run it now and then, and readers start from there.
 """
 
 from __future__ import annotations
@@ -45,42 +43,22 @@ def read_batches(spark: SparkSession, root: str, schema: StructType,
     return df
 
 
-def folded_into(batch_id: int) -> list[int]:
-    """The stored batches that ``batch_id`` takes in."""
-    found, step = [], 1
-    while (batch_id + 1) % (2 * step) == 0:
-        found.append(batch_id - step)
-        step *= 2
-    return found
-
-
-def current_batches(last: int) -> list[int]:
-    """The stored batches that together hold everything up to the batch ``last``."""
-    found, number = [], last + 1
-    while number:
-        found.append(number - 1)
-        number &= number - 1
-    return found
-
-
-def write_folded(df: DataFrame, root: str, batch_id: int, schema: StructType,
-                 fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Store a batch's rows folded with those of the earlier batches that it takes in.
+def read_state(spark: SparkSession, root: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The current state: the latest summary and all batches after it, put together by ``fold``.
 
     ``fold`` gets rows with a ``batch_id`` and returns rows of ``schema``.
     """
-    own = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if earlier := folded_into(batch_id):
-        own = own.unionByName(read_batches(df.sparkSession, root, schema).where(F.col("batch_id").isin(earlier)))
-    write_batch(fold(own), root, batch_id)
-
-
-def read_folded(spark: SparkSession, root: str, schema: StructType,
-                fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The state that all stored batches fold to."""
-    rows = read_batches(spark, root, schema)
-    last = rows.agg(F.max("batch_id")).first()[0]
-    return fold(rows.where(F.col("batch_id").isin(current_batches(-1 if last is None else last))))
+    summaries = read_batches(spark, f"{root}/summaries", schema)
+    last = summaries.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+    later = read_batches(spark, f"{root}/batches", schema).where(F.col("batch_id") > last)
+    return fold(summaries.where(F.col("batch_id") == last).unionByName(later))
+
+
+def summarize(spark: SparkSession, root: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Store the state as of the latest batch, so that earlier batches need not be read again."""
+    last = read_batches(spark, f"{root}/batches", schema).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        write_batch(read_state(spark, root, schema, fold), f"{root}/summaries", last)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

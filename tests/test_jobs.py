@@ -2,7 +2,7 @@
 
 from basketry.models import store
 from basketry.operators import clustering
-from basketry.plans import jobs
+from basketry.plans import jobs, prediction, segmentation
 
 
 def test_sales_and_returns_are_stored(spark, small_dir, tmp_path):
@@ -26,3 +26,10 @@ def test_repurchase_outputs_are_stored(spark, small_dir, tmp_path):
     assert sum(metrics[c] for c in ("TP", "FP", "FN", "TN")) == scored.count()
     assert spark.read.parquet(str(tmp_path / "feature_importances")).count() == 8
     assert store.load_model(str(tmp_path / "models"), "repurchase").stages
+
+
+def test_another_model_labels_customers_otherwise(spark, small_dir):
+    features, _, chosen, fitted = segmentation.fitted_segmentation(spark, small_dir)
+    clustered = segmentation.kmeans_segmentation(spark, small_dir)
+    other = next(k for k in fitted if k != chosen)
+    assert prediction.labels_alike(clustered, fitted[chosen]) and not prediction.labels_alike(clustered, fitted[other])
