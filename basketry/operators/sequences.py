@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import day_of_week, elapsed_days, weekend_flag
+from basketry.operators.ranking import running_total
 from basketry.session import saved
 
 # Days-until value given to a customer's last event (no next purchase).
@@ -203,3 +204,28 @@ def request_outcomes(requests: DataFrame, events: DataFrame, horizon: int = REPU
         "RequestID", F.when(settled, F.col("Purchases").isNotNull().cast("int")).alias("Purchased"),
         F.when(settled, F.coalesce("Purchases", F.lit(0))).alias("Purchases"), F.col("First.TotalPrice").alias("NextPurchaseValue"),
         F.when(settled, F.coalesce("Revenue", F.lit(0.0))).alias("Revenue"))
+
+
+# --- buying sprees --------------------------------------------------------------
+
+SPREE_GAP_DAYS = 7
+
+
+def purchases_by_invoice(sales: DataFrame) -> DataFrame:
+    """Items and revenue per customer, instant and invoice; sums of these rows are sums of the lines."""
+    return sales.groupBy("CustomerID", "InvoiceDate", "InvoiceNo").agg(F.sum("Quantity").alias("Items"), F.sum("TotalPrice").alias("Revenue"))
+
+
+def buying_sprees(purchases: DataFrame, gap_days: int = SPREE_GAP_DAYS) -> DataFrame:
+    """Longest runs of a customer's purchases in which each comes less than ``gap_days`` after the one before.
+
+    ``purchases`` are rows of :func:`purchases_by_invoice`.  An invoice counts
+    once in each spree that has a part of it.
+    """
+    instants = neighbours(purchases.select("CustomerID", "InvoiceDate").distinct(), prev=["InvoiceDate"], nxt=[])
+    goes_on = F.coalesce(F.col("InvoiceDate") < F.col("PrevInvoiceDate") + F.make_dt_interval(F.lit(gap_days)), F.lit(False))
+    numbered = running_total(instants.select("CustomerID", "InvoiceDate", (~goes_on).cast("long").alias("Starts")), ["CustomerID"],
+                             [F.col("InvoiceDate")], "Spree", F.col("Starts"))
+    return purchases.join(numbered, ["CustomerID", "InvoiceDate"]).groupBy("CustomerID", "Spree").agg(
+        F.min("InvoiceDate").alias("StartedAt"), F.max("InvoiceDate").alias("EndedAt"), F.count_distinct("InvoiceNo").alias("Invoices"),
+        F.sum("Items").alias("Items"), F.sum("Revenue").alias("Revenue")).drop("Spree")

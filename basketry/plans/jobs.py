@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.models import store
-from basketry.operators import cleaning, clustering, lifetime, prediction as models, recommendations, sequences
+from basketry.operators import catalogue, cleaning, clustering, demand, lifetime, prediction as models, recommendations, sequences
 from basketry.plans import batch, exports, prediction, segmentation
 from basketry.session import saved, work_dir
 from basketry.sources import read_invoice_lines
@@ -129,3 +129,17 @@ def repurchase_backtest(spark: SparkSession, data_dir: str, out_dir: str | None
                                 (F.col("Probability") > 0.5).cast("int").alias("Prediction")), "backtest_predictions", out_dir)
     stored(models.classification_metrics(rows, "WillPurchaseNextMonth", "Prediction"), "backtest_metrics", out_dir)
     return rows
+
+
+def stock_code_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one readable name for every stock code."""
+    return stored(catalogue.stock_code_names(read_invoice_lines(spark, data_dir)), "stock_code_names", out_dir)
+
+
+def weekly_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the items of every product expected in the next 13 weeks, and how far such forecasts were off."""
+    out_dir = out_dir or work_dir(spark, "demand")
+    weeks = saved(demand.weekly_items(batch.sales(spark, data_dir)))
+    last = weeks.select(F.max("WeekStart")).scalar()
+    stored(demand.forecast_error(weeks, last), "forecast_error", out_dir)
+    return stored(demand.forecast_weeks(weeks, last), "forecast", out_dir)

@@ -377,3 +377,14 @@ SELECT RequestID, CASE WHEN Settled THEN CAST(n IS NOT NULL AS INTEGER) END AS P
        CASE WHEN Settled THEN coalesce(revenue, 0) END AS Revenue
 FROM s LEFT JOIN found USING (RequestID)
 """
+
+BUYING_SPREES_SQL = f"""
+WITH sales AS ({CLEAN_INVOICE_LINES_SQL}),
+marked AS (
+  SELECT *, coalesce(InvoiceDate - lag(InvoiceDate) OVER w >= INTERVAL 168 HOUR, true) AS Starts
+  FROM sales WINDOW w AS (PARTITION BY CustomerID ORDER BY InvoiceDate)),
+numbered AS (SELECT *, sum(Starts::INT) OVER (PARTITION BY CustomerID ORDER BY InvoiceDate) AS Spree FROM marked)
+SELECT CustomerID, min(InvoiceDate) AS StartedAt, max(InvoiceDate) AS EndedAt, count(DISTINCT InvoiceNo) AS Invoices,
+       CAST(sum(Quantity) AS BIGINT) AS Items, sum(TotalPrice) AS Revenue
+FROM numbered GROUP BY CustomerID, Spree
+"""

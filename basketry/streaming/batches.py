@@ -43,14 +43,16 @@ def read_batches(spark: SparkSession, root: str, schema: StructType,
     return df
 
 
-def read_state(spark: SparkSession, root: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def read_state(spark: SparkSession, root: str, schema: StructType, fold: Callable[[DataFrame], DataFrame],
+               before: int | None = None) -> DataFrame:
     """The current state: the latest summary and all batches after it, put together by ``fold``.
 
     ``fold`` gets rows with a ``batch_id`` and returns rows of ``schema``.
+    With ``before``, the state that a batch of that number meets.
     """
-    summaries = read_batches(spark, f"{root}/summaries", schema)
+    summaries = read_batches(spark, f"{root}/summaries", schema, before)
     last = summaries.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
-    later = read_batches(spark, f"{root}/batches", schema).where(F.col("batch_id") > last)
+    later = read_batches(spark, f"{root}/batches", schema, before).where(F.col("batch_id") > last)
     return fold(summaries.where(F.col("batch_id") == last).unionByName(later))
 
 
