@@ -12,6 +12,8 @@ taking its document's label, by gradient ascent on the likelihood.
 from __future__ import annotations
 
 import string
+import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-#: At most so many labelled documents are used for a fit.
-SAMPLE_DOCUMENTS = 2000
+#: At most so many labelled documents are used for a fit, and of each at most so many lines in a row.
+SAMPLE_DOCUMENTS, SAMPLE_LINES = 2000, 1000
 _CLASSES = [string.ascii_uppercase, string.digits, "!?", "|", "%$&*#@^~=<>_+\\", ".,;:'\"()-"]
 _CLASSES = [c.encode() for c in _CLASSES]
 
@@ -32,22 +34,46 @@ class LineModel(NamedTuple):
     pairs: np.ndarray
 
 
-def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Features and length of each line that is not blank; a blank text is one line of length 1."""
-    rows, lengths = [], []
-    for line in text.split(b"\n"):
-        words = line.split()
-        if not words:
-            continue
-        size, count = len(line), len(words)
+def _own_features(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of each line by itself, and its length; equal lines are looked at once."""
+    number: dict[bytes, int] = {}
+    places = np.fromiter((number.setdefault(line, len(number)) for line in lines), np.int64, len(lines))
+    rows = []
+    for line in number:
+        words, size = line.split(), len(line)
+        count = len(words)
         kinds = [(size - len(line.translate(None, c))) / size for c in _CLASSES]
         repeated = sum(map(bytes.__eq__, words, words[1:])) / count
         rows.append([*kinds, repeated, len(set(words)) / count, min(size / count, 50) / 10, np.log1p(count) / 5])
-        lengths.append(size)
-    own = np.array(rows or [[0.0] * (len(_CLASSES) + 4)])
-    blank = np.zeros((1, own.shape[1]))
-    around = [own, np.concatenate([blank, own[:-1]]), np.concatenate([own[1:], blank]), np.ones((len(own), 1))]
-    return np.concatenate(around, axis=1), np.array(lengths or [1.0], float)
+    return np.array(rows)[places], np.array([len(line) for line in number], float)[places]
+
+
+def feature_blocks(text: bytes, piece: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and lengths of the lines that are not blank, in blocks; a blank text is one line of length 1."""
+    blank = np.zeros((1, len(_CLASSES) + 4))
+
+    def around(before, own, after):
+        return np.concatenate([own, np.concatenate([before, own[:-1]]), np.concatenate([own[1:], after]), np.ones((len(own), 1))], axis=1)
+
+    before, held, at = blank, None, 0
+    while at < len(text):
+        end = text.find(b"\n", at + piece)
+        lines = [line for line in text[at:end if end >= 0 else len(text)].split(b"\n") if line.strip()]
+        at = end + 1 if end >= 0 else len(text)
+        if lines:
+            found = _own_features(lines)
+            if held:
+                yield around(before, held[0], found[0][:1]), held[1]
+                before = held[0][-1:]
+            held = found
+    own, lengths = held or (blank, np.ones(1))
+    yield around(before, own, blank), lengths
+
+
+def line_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """All of :func:`feature_blocks` together."""
+    features, lengths = zip(*feature_blocks(text))
+    return np.concatenate(features), np.concatenate(lengths)
 
 
 def forward_backward(scores: np.ndarray, sizes: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,16 +130,58 @@ def fit_lines(documents: list[tuple[np.ndarray, int]], rounds: int = 200, rate:
     return LineModel(model.weights / scale, model.pairs)
 
 
+def _messages(scores: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """What the lines before each line say about it, as log-odds of good.
+
+    The lines are cut into runs that advance together: first from both labels,
+    which tells how each run starts, then from that start.
+    """
+    width = int(np.ceil(np.sqrt(len(scores))))
+    runs = -(-len(scores) // width)
+    score = np.append(scores, np.zeros(runs * width - len(scores), scores.dtype)).reshape(runs, width)
+    passed = np.tile([[0.0, -np.inf], [-np.inf, 0.0]], (runs, 1, 1))
+    for t in range(width):
+        good = passed[:, :, 1] + score[:, t, None]
+        passed = np.stack([np.logaddexp(passed[:, :, 0] + pairs[0, j], good + pairs[1, j]) for j in (0, 1)], axis=2)
+    starts, start = np.zeros(runs), 0.0
+    for run in range(runs):
+        starts[run] = start
+        start = np.subtract(*np.logaddexp(passed[run, 0], start + passed[run, 1])[::-1])
+    out = np.empty_like(score)
+    for t in range(width):
+        out[:, t] = starts
+        good = starts + score[:, t]
+        starts = np.logaddexp(pairs[0, 1], good + pairs[1, 1]) - np.logaddexp(pairs[0, 0], good + pairs[1, 0])
+    return out.reshape(-1)[:len(scores)]
+
+
+def long_chances(scores: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Probability that each line of one text is good, as :func:`forward_backward` gives it, in less memory."""
+    odds = _messages(scores, pairs)
+    odds += _messages(scores[::-1], pairs.T)[::-1]
+    odds += scores
+    return 1 / (1 + np.exp(-odds))
+
+
 def score_texts(texts: list[bytes], model: LineModel) -> np.ndarray:
     """Length-weighted mean over lines of the probability of being good."""
-    if not texts:
-        return np.zeros(0)
-    found = [line_features(t) for t in texts]
-    sizes = np.array([len(lengths) for _, lengths in found])
-    chance, _ = forward_backward(np.concatenate([f @ model.weights for f, _ in found]), sizes, model.pairs)
-    lengths = np.concatenate([lengths for _, lengths in found])
-    starts = np.cumsum(sizes) - sizes
-    return np.clip(np.add.reduceat(chance * lengths, starts) / np.add.reduceat(lengths, starts), 0, 1)
+    result, short = np.zeros(len(texts)), []
+    for i, text in enumerate(texts):
+        blocks = [((f @ model.weights), lengths) for f, lengths in feature_blocks(text)]
+        if len(blocks) > 1:  # a few bytes for each line, however many there are
+            scores = np.concatenate([s.astype(np.float32) for s, _ in blocks])
+            lengths = np.concatenate([n.astype(np.float32) for _, n in blocks])
+            del blocks
+            result[i] = np.average(long_chances(scores, model.pairs), weights=lengths)
+        else:
+            short.append((i, *blocks[0]))
+    if short:
+        places, scores, lengths = zip(*short)
+        sizes = np.array([len(s) for s in scores])
+        chance, _ = forward_backward(np.concatenate(scores), sizes, model.pairs)
+        lengths, starts = np.concatenate(lengths), np.cumsum(sizes) - sizes
+        result[list(places)] = np.add.reduceat(chance * lengths, starts) / np.add.reduceat(lengths, starts)
+    return np.clip(result, 0, 1)
 
 
 def in_fold(id_column: Column | str, folds: int = 3, fold: int = 1) -> Column:
@@ -121,6 +189,17 @@ def in_fold(id_column: Column | str, folds: int = 3, fold: int = 1) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % folds == fold, F.lit(False))
 
 
+def _sampled_lines(text: bytes) -> np.ndarray:
+    """Features of the text's lines, or of ``SAMPLE_LINES`` in a row from a place that its CRC-32 picks."""
+    count = sum(len(lengths) for _, lengths in feature_blocks(text))
+    first = zlib.crc32(text) % (max(count - SAMPLE_LINES, 0) + 1)
+    kept, at = [], 0
+    for features, _ in feature_blocks(text):
+        kept.append(features[max(first - at, 0):max(first + SAMPLE_LINES - at, 0)].astype("<f4"))
+        at += len(features)
+    return np.concatenate(kept)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS,
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> LineModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their ids.
@@ -135,7 +214,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMEN
 
     def featurize(batches):
         for batch in batches:
-            found = [line_features(t.as_py())[0] for t in batch["text"].cast(pa.binary())]
+            found = [_sampled_lines(t.as_py()) for t in batch["text"].cast(pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array([f.astype("<f4").tobytes() for f in found], pa.binary())],
                                              ["id", "label", "features"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -164,6 +165,26 @@ def test_line_marginals_match_enumeration():
     assert good[3] == pytest.approx(1 / (1 + np.exp(-2.0)))
 
 
+def test_long_texts_score_like_short_ones_in_little_memory():
+    draw = np.random.default_rng(7)
+    model = quality.LineModel(draw.normal(size=31) / 2, np.array([[0.5, -0.4], [-0.3, 0.6]]))
+    for count in (1, 2, 3, 50, 4999):
+        scores = draw.normal(size=count) * 3
+        assert np.allclose(quality.long_chances(scores, model.pairs), quality.forward_backward(scores, np.array([count]), model.pairs)[0])
+    text = b"\n".join(b"%d words  here" % i if i % 7 else b"" for i in draw.integers(0, 10**6, 30_000))
+    features, lengths = quality.line_features(text)
+    chance, _ = quality.forward_backward(features @ model.weights, np.array([len(features)]), model.pairs)
+    assert len(list(quality.feature_blocks(text))) > 1
+    assert quality.score_texts([b"a", text], model)[1] == pytest.approx(np.average(chance, weights=lengths), rel=1e-5)
+    sampled = quality._sampled_lines(text)
+    assert len(sampled) == quality.SAMPLE_LINES and any(np.array_equal(sampled, features[i:i + len(sampled)].astype("<f4")) for i in range(len(features)))
+    digits = b"7\n3\n" * 500_000
+    tracemalloc.start()
+    quality.score_texts([digits], model)
+    assert tracemalloc.get_traced_memory()[1] < 80e6
+    tracemalloc.stop()
+
+
 def test_repeated_rows_do_not_change_the_quality_fit(spark):
     docs = spark.createDataFrame([(i, f"{'BUY! 99 $$' if i % 2 else 'plain words stand here'} {i}") for i in range(20)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
