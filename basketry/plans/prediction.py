@@ -9,6 +9,7 @@ scoring service would.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,6 +110,15 @@ def save_prediction_models(spark: SparkSession, data_dir: str, model_dir: str) -
     return model_dir
 
 
+def prediction_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> tuple[PipelineModel, PipelineModel]:
+    """The stored repurchase and value models: those in ``model_dir``, or the latest ones for the invoice lines as they are."""
+    if model_dir is not None:
+        return store.load_model(model_dir, REPURCHASE_MODEL), store.load_model(model_dir, VALUE_MODEL)
+    version = table_version(spark, data_dir, "invoice_lines")
+    return (store.stored_model(spark, REPURCHASE_MODEL, version, lambda: trained(spark, data_dir)["forest"]),
+            store.stored_model(spark, VALUE_MODEL, version, lambda: trained(spark, data_dir)["boost"]))
+
+
 def encode_requests(requests: DataFrame) -> DataFrame:
     """Requests with DayOfWeek, Month and IsWeekend decoded from names."""
     dow = decode_day_name(F.col("DayName"))
@@ -138,12 +148,8 @@ def score_requests(requests: DataFrame, forest, boost) -> DataFrame:
 
 
 def score_purchase_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score the request table with models loaded from the model folder."""
-    if model_dir is None:
-        model_dir = save_prediction_models(spark, data_dir, work_dir(spark, "models"))
-    forest = store.load_model(model_dir, REPURCHASE_MODEL)
-    boost = store.load_model(model_dir, VALUE_MODEL)
-    return score_requests(read_scoring_requests(spark, data_dir), forest, boost)
+    """Score the request table with the stored models."""
+    return score_requests(read_scoring_requests(spark, data_dir), *prediction_models(spark, data_dir, model_dir))
 
 
 def labels_alike(clustered: DataFrame, model) -> bool:
@@ -185,16 +191,14 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_expected_value(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Expected 30-day value of each customer's latest purchase, per segment, by the stored models."""
-    model_dir = model_dir or save_prediction_models(spark, data_dir, work_dir(spark, "models"))
+    forest, boost = prediction_models(spark, data_dir, model_dir)
     # Each customer's latest event by an aggregate (partial per task), not a
     # window, so a very large account is not sorted in one task.
     table = saved(batch.purchase_table(spark, data_dir))
     latest = table.groupBy("CustomerID").agg(
         F.max_by(F.struct(*[c for c in table.columns if c != "CustomerID"]), "InvoiceDate").alias("e")
     ).select("CustomerID", "e.*")
-    scored = prediction.score_value(
-        prediction.score_probability(latest, store.load_model(model_dir, REPURCHASE_MODEL)),
-        store.load_model(model_dir, VALUE_MODEL))
+    scored = prediction.score_value(prediction.score_probability(latest, forest), boost)
     segments = rfm.rfm_segments(saved(batch.customer_features(spark, data_dir)))
     joined = scored.select("CustomerID", "Probability", "PredictedValue").join(
         segments.select("CustomerID", "RFM_Segment"), "CustomerID")

@@ -41,10 +41,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
     """The state of a table's files: changes whenever one is replaced, added or removed.
 
-    Reads no column, only each file's path, size and time of change.
+    Opens no file: the listing gives each one's path, size and time of change.
     """
     path = table_path(data_dir, name)
-    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
     return (path, *files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns))).first())
 
 

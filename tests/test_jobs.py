@@ -1,7 +1,7 @@
 """Jobs leave the tables and models they name, equal to what they return."""
 
 from basketry.models import store
-from basketry.operators import clustering
+from basketry.operators import clustering, prediction as models
 from basketry.plans import jobs, prediction, segmentation
 
 
@@ -33,3 +33,23 @@ def test_another_model_labels_customers_otherwise(spark, small_dir):
     clustered = segmentation.kmeans_segmentation(spark, small_dir)
     other = next(k for k in fitted if k != chosen)
     assert prediction.labels_alike(clustered, fitted[chosen]) and not prediction.labels_alike(clustered, fitted[other])
+
+
+def test_stored_models_are_found_by_input(spark, small_dir):
+    table = prediction.trained(spark, small_dir)["table"]
+    fits = []
+
+    def fit(trees):
+        fits.append(trees)
+        return models.fit_repurchase_model(table, numTrees=trees, maxDepth=2)
+
+    for version, trees, expected in (("a", 2, 2), ("a", 3, 2), ("b", 4, 4)):
+        assert store.stored_model(spark, "tried", (small_dir, version), lambda: fit(trees)).stages[-1].getNumTrees == expected
+    assert fits == [2, 4]
+
+
+def test_samples_do_not_depend_on_layout(spark, small_dir):
+    table = prediction.trained(spark, small_dir)["table"]
+    some = models.sampled_rows(table, 100)
+    assert 60 < some.count() < 140 and some.exceptAll(models.sampled_rows(table.repartition(7), 100)).count() == 0
+    assert models.sampled_rows(table, 10**9).count() == table.count()
