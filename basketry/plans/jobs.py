@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.models import store
-from basketry.operators import catalogue, cleaning, clustering, demand, lifetime, prediction as models, recommendations, sequences
+from basketry.operators import catalogue, cleaning, clustering, demand, lifetime, prediction as models, recommendations, returns, sequences
 from basketry.plans import batch, exports, prediction, segmentation
 from basketry.session import saved, work_dir
 from basketry.sources import read_invoice_lines
@@ -143,3 +143,11 @@ def weekly_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     last = weeks.select(F.max("WeekStart")).scalar()
     stored(demand.forecast_error(weeks, last), "forecast_error", out_dir)
     return stored(demand.forecast_weeks(weeks, last), "forecast", out_dir)
+
+
+def match_returns_to_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the sales that returned items came from, and the returned items without an earlier sale."""
+    out_dir = out_dir or work_dir(spark, "returns")
+    moves = saved(returns.returned_items(read_invoice_lines(spark, data_dir), batch.sales(spark, data_dir)))
+    stored(returns.unmatched_returns(moves), "unmatched_returns", out_dir)
+    return stored(returns.match_returns(moves), "matched_returns", out_dir)

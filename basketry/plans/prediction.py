@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.calendar import decode_day_name, decode_month_name, weekend_flag
 from basketry.models import store
-from basketry.operators import clustering, marketing, prediction, rfm, sequences
+from basketry.operators import clustering, drift, marketing, prediction, rfm, sequences
 from basketry.plans import batch
 from basketry.session import saved, work_dir
 from basketry.sources import read_scoring_requests
@@ -132,6 +132,11 @@ def encode_calendar_names(spark: SparkSession, data_dir: str) -> DataFrame:
         "RequestID", "DayOfWeek", "Month", "IsWeekend")
 
 
+def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's scoring requests are from the purchases that the models learned from."""
+    return drift.monthly_drift(encode_requests(read_scoring_requests(spark, data_dir)), batch.purchase_table(spark, data_dir))
+
+
 def score_requests(requests: DataFrame, forest, boost) -> DataFrame:
     """Probability, value, expected value and strategy per request.
 
