@@ -8,15 +8,16 @@ component.
 Links come from an inverted index over byte positions.  Two fingerprints
 within k bits differ in at most k of their 8 bytes, so they share at least
 8 - k bytes at equal positions.  Posting lists of single bytes would each hold
-1/256 of the corpus, so a posting's key is a set of 8 - k positions with their
-bytes: reaching a common list is having the minimum number of matches.  What
-still varies within a list is k bytes, which bounds its length whatever the
-size of the corpus or of a group of copies.  Within a list the shared bytes of
-each pair are tallied, and pairs with enough of them are verified bit by bit.
+1/256 of the corpus, so a posting's key is five positions (six for k = 1, seven
+for k = 0) with their bytes.  The positions are chosen so that every pair within
+k bits meets in a list.  Most pairs that meet share no more than the key: the
+shared bytes of each pair are tallied, and only those that reach 8 - k are
+verified bit by bit.  A long list is first split by one more byte.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -58,16 +59,31 @@ def fingerprint(text: Column | str, shingle_words: int) -> Column:
     return udf(text)
 
 
+def free_positions(max_bits: int) -> list[tuple[int, ...]]:
+    """Sets of byte positions left out of the keys; any ``max_bits`` positions lie together in one of them."""
+    size = min(max_bits + 1, 3)
+    uncovered, chosen = set(combinations(range(8), max_bits)), []
+    while uncovered:
+        chosen.append(max(combinations(range(8), size), key=lambda free: len(uncovered.intersection(combinations(free, max_bits)))))
+        uncovered.difference_update(combinations(chosen[-1], max_bits))
+    return chosen
+
+
+def enough_shared(differ: np.ndarray, max_bits: int) -> np.ndarray:
+    """Whether pairs, given as the XOR of their fingerprints, share the bytes that ``max_bits`` differing bits leave."""
+    shared = np.zeros(differ.shape, np.uint8)
+    for position in range(8):
+        shared += (differ >> np.uint64(8 * position)) & np.uint64(255) == 0
+    return shared >= 8 - max_bits
+
+
 def linked_in_list(values: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint of a posting list the smallest index it is linked to, directly or not."""
     rows, cols = [], []
     step = max(1, (1 << 22) // len(values))
     for at in range(0, len(values), step):
         differ = values[at:at + step, None] ^ values[None, :]
-        shared = np.zeros(differ.shape, np.uint8)
-        for position in range(8):
-            shared += (differ >> np.uint64(8 * position)) & np.uint64(255) == 0
-        r, c = np.nonzero(shared >= 8 - max_bits)
+        r, c = np.nonzero(enough_shared(differ, max_bits))
         close = np.bitwise_count(differ[r, c]) <= max_bits
         rows.append(r[close] + at)
         cols.append(c[close])
@@ -82,24 +98,43 @@ def linked_in_list(values: np.ndarray, max_bits: int) -> np.ndarray:
         lowest = new
 
 
+def split_list(values: np.ndarray, free: tuple[int, ...], max_bits: int, longest: int = 4096) -> Iterator[np.ndarray]:
+    """A posting list as it is, or one of more than ``longest`` fingerprints as shorter lists that keep every link.
+
+    Fingerprints that differ in fewer bytes than are ``free`` share one of
+    those, so they meet again in the list of that byte.
+    """
+    if len(values) <= longest or len(free) <= max_bits:
+        yield values
+        return
+    for position in free:
+        byte = (values >> np.uint64(8 * position)) & np.uint64(255)
+        order = np.argsort(byte, kind="stable")
+        for part in np.split(values[order], np.flatnonzero(np.diff(byte[order])) + 1):
+            if len(part) > 1:
+                yield part
+
+
 def _links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Enough links (a, b) between distinct fingerprints to connect all that are within ``max_bits``."""
-    masks = [sum(255 << 8 * p for p in positions) for positions in combinations(range(8), 8 - max_bits)]
+    free = free_positions(max_bits)
+    masks = [sum(255 << 8 * p for p in range(8) if p not in left_out) for left_out in free]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     postings = fingerprints.select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("positions", "bytes"))
     lists = (postings.groupBy("positions", "bytes").agg(F.collect_list("fingerprint").alias("members"))
-             .where(F.size("members") > 1).select("members"))
+             .where(F.size("members") > 1).select("positions", "members"))
 
     def link(batches):
         for batch in batches:
             a, b = [], []
-            for members in batch.column(0):
-                values = np.sort(members.values.to_numpy())
-                lowest = linked_in_list(values.view(np.uint64), max_bits)
-                hung = np.flatnonzero(lowest != np.arange(len(values)))
-                a.append(values[hung])
-                b.append(values[lowest[hung]])
+            for positions, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                whole = np.sort(members.values.to_numpy()).view(np.uint64)
+                for values in split_list(whole, free[positions], max_bits):
+                    lowest = linked_in_list(values, max_bits)
+                    hung = np.flatnonzero(lowest != np.arange(len(values)))
+                    a.append(values[hung].view(np.int64))
+                    b.append(values[lowest[hung]].view(np.int64))
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 

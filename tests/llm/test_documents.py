@@ -6,6 +6,7 @@ import hashlib
 import random
 import tracemalloc
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -71,6 +72,22 @@ def test_long_posting_list_is_one_component():
     assert simhash.linked_in_list(np.array([0, 7], np.uint64), 2).tolist() == [0, 1]
 
 
+def test_posting_keys_and_splits_keep_every_close_pair():
+    for bits, most in enumerate((1, 4, 12, 56)):
+        free = simhash.free_positions(bits)
+        assert len(free) <= most and all(any(set(c) <= set(f) for f in free) for c in combinations(range(8), bits))
+    draw = random.Random(8)
+    values = np.array(sorted({sum(draw.choice((0, 1, 3, 255)) << 8 * p for p in (1, 4, 6)) for _ in range(200)}), np.uint64)
+    pairs = {(int(a), int(b)) for a, b in combinations(values, 2) if int(a ^ b).bit_count() <= 2}
+    parts = list(simhash.split_list(values, (1, 4, 6), 2, longest=10))
+    assert len(parts) > 3 and pairs <= {(int(a), int(b)) for part in parts for a, b in combinations(np.sort(part), 2)}
+
+
+def test_the_tally_rejects_pairs_that_share_only_their_key():
+    differ = np.array([0, 1 << 8, 1 << 8 | 1 << 40, 1 | 1 << 8 | 1 << 40], np.uint64)  # 8, 7, 6 and 5 shared bytes
+    assert simhash.enough_shared(differ, 2).tolist() == [True, True, True, False]
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(200), 200)
     links = spark.createDataFrame([*zip(order, order[1:]), (900, 901), (5, 5)], "a long, b long")
