@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.suffixes import PUBLIC_SUFFIXES
+from basketry.llm.tables import saved
+
+#: Hosts with more than this share of all pages count as frequent.
+FREQUENT_SHARE = 1 / 1024
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -126,9 +130,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     host, path = host_and_path(F.col(url_col))
     split = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     ruled = split.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    outcomes = ruled.where("match is not null").groupBy("host").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if(F.col("match.verdict") == "block").alias("blocked"))
-    judged = host_verdicts(split, outcomes, suffixes=suffixes)
-    return ruled.join(judged.withColumnRenamed("verdict", "learned"), "host", "left").select(
+    hosts = saved(ruled.groupBy("host").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("match").alias("pages"), F.count_if(F.col("match.verdict") == "block").alias("blocked")))
+    judged = saved(host_verdicts(hosts, hosts, suffixes=suffixes).select("host", F.struct("blocked_share", "verdict").alias("learned")))
+    # At most 1 / FREQUENT_SHARE hosts are frequent.  Their pages are judged where they lie, then spread by id.
+    least = (hosts.agg(F.sum("rows")).first()[0] or 0) * FREQUENT_SHARE
+    frequent = judged.join(hosts.where(F.col("rows") > least), "host", "left_semi").withColumnRenamed("learned", "known")
+    settled = (ruled.join(F.broadcast(frequent), "host", "left")
+               .withColumn("key", F.when(F.col("known").isNull(), F.col("host")).otherwise(F.concat(F.lit("/"), F.xxhash64("id", "path")))))
+    learned = F.coalesce("known", "learned")
+    return settled.join(judged.withColumnRenamed("host", "key"), "key", "left").select(
         F.col("id").alias(id_col), "host", "path", F.col("match.rule").alias("rule"),
-        F.coalesce("match.verdict", "learned").alias("verdict"), "blocked_share")
+        F.coalesce(F.col("match.verdict"), learned["verdict"]).alias("verdict"), learned["blocked_share"].alias("blocked_share"))

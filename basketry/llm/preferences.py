@@ -7,35 +7,22 @@ and a rejected completion whose parts say whether they count in the loss.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Text around a turn; the role goes between the first two.
 OPENING, HEADED, CLOSING = "<|turn|>", "\n", "<|end|>\n"
 
 
-def _parts(kept: Column) -> Column:
+def _completion(turns: Column) -> Column:
     """Turns as parts of a completion: headers are given, an assistant's words and their end are learned."""
-    learned = F.col("role") == "assistant"
-    both = F.array(F.struct(F.col("header").alias("text"), F.lit(False).alias("learned")),
-                   F.struct(F.col("body").alias("text"), learned.alias("learned")))
-    turns = F.array_sort(F.collect_list(F.when(kept, F.struct("position", both.alias("parts")))))
-    return F.flatten(F.transform(turns, lambda t: t["parts"]))
+    return F.flatten(F.transform(turns, lambda t: F.array(
+        F.struct(F.concat(F.lit(OPENING), t["role"], F.lit(HEADED)).alias("text"), F.lit(False).alias("learned")),
+        F.struct(F.concat(t["text"], F.lit(CLOSING)).alias("text"), (t["role"] == "assistant").alias("learned")))))
 
 
-def _positions(turns: DataFrame, span: int) -> DataFrame:
-    """Add ``position``, from 0 in each conversation, numbering ``span`` turns at a time."""
-    keys = ["pair_id", "chosen", "span"]
-    spans = turns.withColumn("span", F.coalesce(F.floor(F.col("turn") / span), F.lit(-(1 << 62))))
-    before = F.sum("rows").over(Window.partitionBy("pair_id", "chosen").orderBy("span"))
-    starts = spans.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).select(*keys, (before - F.col("rows")).alias("start"))
-    inside = F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "role", "text"))
-    return (spans.withColumn("row", inside).join(starts, keys)
-            .withColumn("position", F.col("start") + F.col("row") - 1).drop("span", "start", "row"))
-
-
-def preference_examples(turns: DataFrame, turns_per_row: int = 1024) -> DataFrame:
-    """``pair_id``, ``piece``, ``prompt``, ``chosen`` and ``rejected`` for each pair of conversations.
+def preference_examples(turns: DataFrame) -> DataFrame:
+    """``pair_id``, ``prompt``, ``chosen`` and ``rejected``: one row for each pair of conversations.
 
     ``turns`` has ``pair_id``, ``chosen`` (boolean), ``turn``, ``role`` and
     ``text``, a row per turn.  Turns follow the order of ``turn``; turns equal
@@ -44,24 +31,19 @@ def preference_examples(turns: DataFrame, turns_per_row: int = 1024) -> DataFram
     when role and text are equal, where a null role or text is an empty one.
     A completion is an array of (text, learned): only an assistant's words
     count in the loss.  A side without further turns has an empty completion.
+    Repeated rows are repeated turns; other columns are ignored.
 
-    A pair is one row, ``piece`` 0.  Only a conversation of more than
-    ``turns_per_row`` turns continues in further pieces, so no task ever holds
-    more than that of one conversation.
+    Every text moves once, to the row of its pair, and all comparing and
+    rendering happens there.  A pair has to fit in a row, as its example does.
     """
-    placed = _positions(turns.where("pair_id is not null and chosen is not null").select(
-        "pair_id", "chosen", "turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")]), turns_per_row)
-    both = placed.groupBy("pair_id", "position").agg(
-        F.count_if("chosen").alias("left"), F.count_if(~F.col("chosen")).alias("right"),
-        F.min(F.struct("role", "text")).alias("low"), F.max(F.struct("role", "text")).alias("high"))
-    differs = (F.col("left") == 0) | (F.col("right") == 0) | (F.col("low") != F.col("high"))
-    prefix = both.groupBy("pair_id").agg(
-        F.coalesce(F.min(F.when(differs, F.col("position"))), F.max("position") + 1).alias("shared"))
-    rendered = (placed.join(prefix, "pair_id")
-                .withColumns({"piece": F.floor(F.col("position") / turns_per_row), "body": F.concat("text", F.lit(CLOSING)),
-                              "header": F.concat(F.lit(OPENING), "role", F.lit(HEADED))}))
-    in_prompt = F.col("position") < F.col("shared")
-    prompt = F.array_sort(F.collect_list(F.when(in_prompt & F.col("chosen"), F.struct("position", F.concat("header", "body").alias("text")))))
-    return rendered.groupBy("pair_id", "piece").agg(
-        F.array_join(F.transform(prompt, lambda t: t["text"]), "").alias("prompt"),
-        _parts(~in_prompt & F.col("chosen")).alias("chosen"), _parts(~in_prompt & ~F.col("chosen")).alias("rejected"))
+    turn = F.struct("turn", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
+    sides = (turns.where("pair_id is not null and chosen is not null").groupBy("pair_id")
+             .agg(*[F.array_sort(F.collect_list(F.when(side, turn))).alias(name)
+                    for name, side in (("left", F.col("chosen")), ("right", ~F.col("chosen")))]))
+    same = F.zip_with("left", "right", lambda a, b: F.coalesce((a["role"] == b["role"]) & (a["text"] == b["text"]), F.lit(False)))
+    differs = F.array_position(same, False)  # from 1; 0 where one conversation equals the other
+    parted = sides.withColumn("shared", F.when(differs > 0, differs - 1).otherwise(F.size("left")).cast("int"))
+    prompt = F.transform(F.slice("left", F.lit(1), F.col("shared")), lambda t: F.concat(
+        F.lit(OPENING), t["role"], F.lit(HEADED), t["text"], F.lit(CLOSING)))
+    rest = {name: F.slice(side, F.col("shared") + 1, F.size(side)) for name, side in (("chosen", "left"), ("rejected", "right"))}
+    return parted.select("pair_id", F.array_join(prompt, "").alias("prompt"), *[_completion(r).alias(name) for name, r in rest.items()])
