@@ -41,16 +41,17 @@ def _digested(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                  .withColumn("row", F.monotonically_increasing_id()))
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts the row with the largest id stays, and exactly one row of a
     group is ``kept``: where rows repeat that id, any one of them, and where no
     row has an id, any row (``keep_id`` is then null).  A null text equals an
-    empty one.  Other columns are ignored.
+    empty one.  Other columns are ignored.  ``frequent_share`` only decides
+    which copies are settled without a shuffle.
     """
     rows = _digested(docs, id_col, text_col)
-    frequent = F.broadcast(frequent_digests(rows))
+    frequent = F.broadcast(frequent_digests(rows, frequent_share))
     settled = rows.join(frequent, "digest").select(
         "id", F.col("keep.id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "digest")
     group = Window.partitionBy("digest")
@@ -62,13 +63,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col("id").alias(id_col), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
-def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """``docs`` with one row per text, all columns as they are.
 
     The row with the largest id stays, as in :func:`exact_duplicates`.
     Copies of frequent texts are removed before anything is shuffled.
     """
-    frequent = (frequent_digests(_digested(docs, id_col, text_col))
+    frequent = (frequent_digests(_digested(docs, id_col, text_col), frequent_share)
                 .select("digest", F.col("keep.id").alias("keep"), F.lit(True).alias("frequent")))
     rest = (docs.select(F.struct("*").alias("doc"), F.col(id_col).alias("id"), digest(F.col(text_col)).alias("digest"))
             .join(F.broadcast(frequent), "digest", "left")

@@ -120,12 +120,14 @@ def host_verdicts(hosts: DataFrame, outcomes: DataFrame, limit: float = 0.5, dev
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
-               suffixes: Collection[str] = PUBLIC_SUFFIXES) -> DataFrame:
+               suffixes: Collection[str] = PUBLIC_SUFFIXES, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_share``.
 
     Pages that a rule decides are the labelled outcomes from which the other
     pages' hosts are judged.  Null URLs and those without ``://`` have an empty
-    host, which is judged like any other.  Repeated rows appear as they come.
+    host, which is judged like any other.  Repeated rows appear as they come,
+    and other columns are ignored.  ``frequent_share`` only decides which hosts'
+    pages are judged without a shuffle by host.
     """
     host, path = host_and_path(F.col(url_col))
     split = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
@@ -133,8 +135,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str =
     hosts = saved(ruled.groupBy("host").agg(
         F.count(F.lit(1)).alias("rows"), F.count("match").alias("pages"), F.count_if(F.col("match.verdict") == "block").alias("blocked")))
     judged = saved(host_verdicts(hosts, hosts, suffixes=suffixes).select("host", F.struct("blocked_share", "verdict").alias("learned")))
-    # At most 1 / FREQUENT_SHARE hosts are frequent.  Their pages are judged where they lie, then spread by id.
-    least = (hosts.agg(F.sum("rows")).first()[0] or 0) * FREQUENT_SHARE
+    # At most 1 / frequent_share hosts are frequent.  Their pages are judged where they lie, then spread by id.
+    least = (hosts.agg(F.sum("rows")).first()[0] or 0) * frequent_share
     frequent = judged.join(hosts.where(F.col("rows") > least), "host", "left_semi").withColumnRenamed("learned", "known")
     settled = (ruled.join(F.broadcast(frequent), "host", "left")
                .withColumn("key", F.when(F.col("known").isNull(), F.col("host")).otherwise(F.concat(F.lit("/"), F.xxhash64("id", "path")))))

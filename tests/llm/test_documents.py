@@ -95,14 +95,15 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(1, 200)}, 901: 900}
 
 
-def test_exact_duplicates_keep_the_largest_id(docs, texts):
+@pytest.mark.parametrize("share", [exact_dedup.FREQUENT_SHARE, 0.2])  # every text frequent, or only the commonest
+def test_exact_duplicates_keep_the_largest_id(docs, texts, share):
     groups: dict[str, list[int]] = {}
     for i, t in enumerate(texts):
         groups.setdefault(t or "", []).append(i * 3 + 1)
     expected = {i: (max(g), len(g), i == max(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
-    rows = exact_dedup.exact_duplicates(docs).collect()
+    rows = exact_dedup.exact_duplicates(docs, frequent_share=share).collect()
     assert {r[0]: tuple(r[1:]) for r in rows} == expected and len(rows) == len(texts)
-    left = exact_dedup.drop_exact_duplicates(docs)
+    left = exact_dedup.drop_exact_duplicates(docs, frequent_share=share)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.collect()) == sorted(map(max, groups.values()))
 
@@ -166,6 +167,16 @@ def test_shards_are_even_in_given_tokens(spark):
     assert abs(loads / loads.mean() - 1).max() < 0.05
 
 
+def test_bundled_texts_fill_shards_evenly(spark):
+    draw = random.Random(12)
+    rows = [(i, "ab " * draw.randint(1, 90) + str(i)) for i in range(3000)] + [(i, "copy " * 20) for i in range(3000, 4500)]
+    dealt = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4, bundles=128).collect()
+    assert {r.doc_id: r.size for r in dealt} == {i: len(t) + 1 for i, t in rows}
+    for measure in ([r.size for r in dealt], [1] * len(dealt)):
+        loads = np.bincount([r.shard for r in dealt], measure, 4)
+        assert abs(loads / loads.mean() - 1).max() < 0.05
+
+
 def test_packing_balances_all_measures():
     items = np.random.default_rng(3).lognormal(0, 1, (3000, 3))
     placed = sharding.pack(items, 8)
