@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from basketry.llm.tables import saved
 
+#: The links of one node are spread over so many groups when they meet its smallest neighbour.
+SPREAD = 16
+
 
 def _hung(links: DataFrame) -> DataFrame:
     """Links without repeats or loops, each from the larger node to the smaller."""
@@ -14,6 +17,12 @@ def _hung(links: DataFrame) -> DataFrame:
             .where("a <> b").distinct())
 
 
+def _with_lowest(links: DataFrame) -> DataFrame:
+    """Links with ``low``, the smallest neighbour of ``a``; a node with most of the links fills no single task."""
+    low = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return links.withColumn("group", F.pmod(F.xxhash64("b"), F.lit(SPREAD)).cast("int")).join(low, ["a", "group"]).drop("group")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node: columns ``node`` and ``component``.
 
@@ -28,10 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low"))
-        outer = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
-        low = outer.groupBy("a").agg(F.min("b").alias("low"))
-        inner = outer.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        outer = _with_lowest(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        inner = _with_lowest(outer).select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = saved(_hung(inner))
         now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
         if now == state:

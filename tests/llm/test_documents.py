@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import tracemalloc
 from collections import Counter
@@ -140,6 +141,33 @@ def test_mix_reaches_targets_with_whole_copies(docs, texts):
     assert Counter(r.doc_id for r in repeated.collect()) == Counter({r.doc_id: r.copies for r in rows if r.copies})
 
 
+def plain_rates(sizes: list[int], target: float) -> dict[int, float]:
+    """Rate of each document length: exp(tilt x length), at most 2, with the tilt found by halving."""
+    low, high = -5.0, 5.0
+    for _ in range(200):
+        tilt = (low + high) / 2
+        rates = {n: min(2.0, math.exp(tilt * n)) for n in sizes}
+        low, high = (tilt, high) if sum(rates[n] * n for n in sizes) < target else (low, tilt)
+    return rates
+
+
+def test_copies_follow_the_plain_rates(spark):
+    """At every length, the words taken from documents this long or longer are those of the rates, but for half a document."""
+    draw = random.Random(8)
+    sizes = {source: [draw.randint(5, 60) for _ in range(draw.randint(150, 250))] for source in "abc"}
+    rows = [(source, " ".join(["w"] * n)) for source, held in sizes.items() for n in held]
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(rows)], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, (3, 2, 2), 1.2, 2).collect()
+    for source, held in sizes.items():
+        mine = [r for r in mixed if r.source == source]
+        assert mine[0].target < 2 * sum(held)
+        rates, taken, wanted = plain_rates(held, mine[0].target), 0.0, 0.0
+        for n in sorted(set(held), reverse=True):
+            taken += n * sum(r.copies for r in mine if r.size == n)
+            wanted += n * held.count(n) * rates[n]
+            assert abs(taken - wanted) <= n / 2 + 0.1
+
+
 def test_targets_reshare_what_small_sources_cannot_take(spark):
     sources = spark.createDataFrame([("b", 10), ("a", 1000), (None, 500), ("c", 100)], "source string, source_size long")
     found = {r.source: r.target for r in mixing.source_targets(sources, (3.0, 1.0, 2.0), 1.0, 2.0).collect()}
