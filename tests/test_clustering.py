@@ -123,3 +123,21 @@ def test_empty_cluster_is_relocated(spark):
     z = np.stack(points.toPandas()["x"].to_numpy())
     labels = ((z[:, None, :] - km.centers[0][None]) ** 2).sum(-1).argmin(1)
     assert len(set(labels)) == 3
+
+
+def test_distance_sums_come_once_per_point(spark):
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.normal(size=(100, 3)), 3, axis=0)
+    labels = np.repeat(np.arange(100) % 4, 3)
+    points = clustering._labelled(_points(spark, x, labels), {4: F.col("L")}, list(CLUSTER_FEATURES))
+    sums = clustering._all_sums(points, [4], block_size=40).toPandas()
+    assert len(sums) == 300 * 4 and (sums.groupby("CustomerID")["N"].sum() == 300).all()
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
+    for c in range(4):
+        got = sums[sums.C == c].sort_values("CustomerID")["S"].to_numpy()
+        assert np.allclose(got, d[:, labels == c].sum(axis=1), rtol=1e-10)
+
+
+def test_silhouette_of_copies_only_is_zero(spark):
+    df = _points(spark, [[0.1, 0.7]] * 30, labels=[i % 2 for i in range(30)])
+    assert clustering.silhouette_by_k(df, {2: F.col("L")}).first()["Silhouette"] == 0.0
