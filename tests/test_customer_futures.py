@@ -49,8 +49,24 @@ def test_campaigns_reach_the_best_customers(spark, monkeypatch):
         assert {tuple(r) for r in marketing.campaign_targets(roi, scored).collect()} == expected
 
 
+def test_outcomes_are_added_up_without_sorting(spark):
+    requests = spark.sql("SELECT 1L RequestID, 7L CustomerID, TIMESTAMP_NTZ '2024-01-20 10:00:00' RequestedAt")
+    events = spark.sql("""SELECT 7L CustomerID, t InvoiceDate, p TotalPrice FROM VALUES
+        (TIMESTAMP_NTZ '2024-01-20 10:00:00', 1D), (TIMESTAMP_NTZ '2024-01-20 10:00:01', 2D), (TIMESTAMP_NTZ '2024-01-31 23:00:00', 4D),
+        (TIMESTAMP_NTZ '2024-02-01 00:00:00', 8D), (TIMESTAMP_NTZ '2024-02-20 09:59:59', 16D), (TIMESTAMP_NTZ '2024-02-20 10:00:00', 32D) AS v(t, p)""")
+    outcomes = sequences.request_outcomes(requests, events)
+    assert [tuple(r) for r in outcomes.collect()] == [(1, 1, 4, 2.0, 30.0)]
+    assert "SortAggregate" not in outcomes._jdf.queryExecution().executedPlan().toString()
+
+
 # --- recommendations ------------------------------------------------------------
 
+def test_parts_of_purchases_grow_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "DEALT", 10)
+    bought = spark.range(195).selectExpr("id % 40 AS CustomerID", "id AS Product")
+    assert recommendations._dealt(bought).rdd.getNumPartitions() == 20
+
+
 def _recommended(spark, purchases, **settings):
     sales = spark.createDataFrame(purchases, "CustomerID long, StockCode string")
     bought, products = recommendations.purchased_products(sales)
