@@ -1,5 +1,7 @@
 """Standardization, silhouette and k-means invariants."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +143,25 @@ def test_distance_sums_come_once_per_point(spark):
 def test_silhouette_of_copies_only_is_zero(spark):
     df = _points(spark, [[0.1, 0.7]] * 30, labels=[i % 2 for i in range(30)])
     assert clustering.silhouette_by_k(df, {2: F.col("L")}).first()["Silhouette"] == 0.0
+
+
+def test_a_round_of_many_fits_sums_up_the_nearest_points_in_little_memory():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 4, (40_000, 7)).astype(float)  # whole numbers, so that many points lie between two centres
+    marks = rng.integers(0, 1 << 24, len(x))
+    ks = np.array([10, 10, 3, 2])
+    centers = np.zeros((4, 10, 7))
+    for fit, k in enumerate(ks):
+        centers[fit, :k] = x[rng.choice(len(x), k, replace=False)]
+    tracemalloc.start()
+    sums, counts = clustering._lloyd_sums(centers, ks, x, marks)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2_000_000  # 40,000 distances to ten centres alone take 3.2 MB
+    for fit, k in enumerate(ks):
+        d = np.stack([((x - c) ** 2).sum(axis=1) for c in centers[fit, :k]])
+        label = d.argmin(axis=0)
+        for j in range(k):
+            own = label == j
+            assert counts[fit, j].tolist() == [own.sum(), marks[own].sum()]
+            assert sums[fit, j].tolist() == [*x[own].sum(axis=0), d[j, own].sum()]
